@@ -105,8 +105,14 @@ def rank_within_groups(
         Window.unboundedPreceding, -1
     )
     offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    o = offsets.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], "_part", "_first", "_offset"
+    ).withColumnRenamed("_part", "_opart")
+    # NULL group keys form a group of their own, so match them null-safely.
+    cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)]
+    cond.append(F.col("_part") == F.col("_opart"))
     return (
-        ordered.join(offsets.select(*group, "_part", "_first", "_offset"), on=[*group, "_part"])
+        ordered.join(o, on=cond)
         .withColumn(id_col, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int"))
-        .drop("_part", "_pos", "_first", "_offset")
+        .drop("_part", "_opart", "_pos", "_first", "_offset", *[f"_g{i}" for i in range(len(group))])
     )
