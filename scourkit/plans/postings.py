@@ -24,6 +24,7 @@ jobs that must leave a table write it under the session's shared folder.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 
 from scourkit.functions.counts import count_for_profile, count_or_null, count_or_zero, count_reject_reason
 from scourkit.functions.text import fold_text, preserve_text
+from scourkit.operators.merge import merge_batch
 from scourkit.operators.nulls import drop_null_subset, null_profile
 from scourkit.operators.ranking import top_k_per_group
 from scourkit.operators.relational import (
@@ -380,6 +382,53 @@ def postings_sample_by_location(
     return stratified_sample(df, "Location", fraction, seed, tie_key="posting_id")
 
 
+# ---------------------------------------------------------------- latest scrape per link
+
+
+def link_key(c: str = "Link"):
+    """The link up to, not including, its first '?'."""
+    return F.regexp_extract(F.col(c), r"^[^?]*", 0)
+
+
+def latest_per_link(records: DataFrame) -> DataFrame:
+    """Per link key: the record with the latest scrape (largest posting_id
+    on ties), the first scrape time and the number of distinct records.
+    ``records`` must hold each posting_id once."""
+    latest = F.max(
+        F.struct(
+            F.col("scraped_at"), F.col("posting_id"), F.col("JobTitle"), F.col("Company"),
+            F.col("Location"), F.col("CompanyReviews"),
+        )
+    )
+    return (
+        records.where(F.col("Link").isNotNull())
+        .groupBy(link_key().alias("link_key"))
+        .agg(latest.alias("_l"), F.min("scraped_at").alias("first_seen"), F.count(F.lit(1)).alias("scrapes"))
+        .select(
+            "link_key", "_l.posting_id", "_l.JobTitle", "_l.Company", "_l.Location",
+            "_l.CompanyReviews", "_l.scraped_at", "first_seen", "scrapes",
+        )
+    )
+
+
+def merge_latest_postings(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
+    """Merge a batch of postings into the latest-per-link table at
+    ``target``. Records are stored once per posting_id, so re-merging a
+    batch or merging batches in any order gives the same table."""
+    facts = batch.where(F.col("Link").isNotNull()).dropDuplicates(["posting_id"])
+    return merge_batch(spark, facts, target, ["posting_id"], latest_per_link)
+
+
+def latest_posting_per_link(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the whole postings table into the latest-per-link target."""
+    path = target or job_dir(spark, "latest_posting_per_link", _folder_tag(tables_dir))
+    return merge_latest_postings(spark, _postings(spark, tables_dir), path)
+
+
+def _folder_tag(path: str) -> str:
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over a view named ``postings``, stating what the matching
 # jobs return. DuckDB lower-cases 'İ' to plain 'i' and upper-cases 'ß' to
@@ -549,3 +598,16 @@ SELECT column_name, rows, nulls, blanks FROM (
     for c in TEXT_FIELDS
 ) + """  UNION ALL SELECT 'scraped_at', count(*)::BIGINT, count(*) FILTER (WHERE scraped_at IS NULL)::BIGINT, NULL::BIGINT FROM postings
 )"""
+
+LATEST_POSTING_PER_LINK_SQL = """
+WITH r AS (SELECT * FROM postings WHERE Link IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY posting_id ORDER BY posting_id) = 1),
+k AS (SELECT *, regexp_extract(Link, '^[^?]*', 0) AS link_key FROM r),
+a AS (SELECT link_key,
+             arg_max({'posting_id': posting_id, 'JobTitle': JobTitle, 'Company': Company,
+                      'Location': Location, 'CompanyReviews': CompanyReviews, 'scraped_at': scraped_at},
+                     (scraped_at, posting_id)) AS l,
+             min(scraped_at) AS first_seen, count(*)::BIGINT AS scrapes
+      FROM k GROUP BY link_key)
+SELECT link_key, l.posting_id, l.JobTitle, l.Company, l.Location, l.CompanyReviews, l.scraped_at,
+       first_seen, scrapes FROM a"""

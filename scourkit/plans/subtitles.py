@@ -18,8 +18,11 @@ from pyspark.sql import types as T
 
 from scourkit.functions.text import is_blank
 from scourkit.functions.tokens import explode_tokens, kept_tokens
+from scourkit.operators.merge import merge_batch
 from scourkit.operators.ranking import rank_within_groups, top_k, top_k_per_group
 from scourkit.operators.relational import join_on_rank
+from scourkit.session import job_dir
+from scourkit.sources.files import read_json, write_json
 from scourkit.sources.tables import read_table
 
 # ---------------------------------------------------------------- building blocks
@@ -90,14 +93,34 @@ def season_top_words(spark: SparkSession, tables_dir: str, season: int = 1, k: i
     return top_words(word_counts(lines, keys=()), k)
 
 
+COMPARISON_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.IntegerType()),
+        T.StructField("w_s1", T.StringType()),
+        T.StructField("cnt_s1", T.LongType()),
+        T.StructField("w_s2", T.StringType()),
+        T.StructField("cnt_s2", T.LongType()),
+    ]
+)
+
+
 def compare_season_top_words(
-    spark: SparkSession, tables_dir: str, season_a: int = 1, season_b: int = 2, k: int = 20
+    spark: SparkSession,
+    tables_dir: str,
+    season_a: int = 1,
+    season_b: int = 2,
+    k: int = 20,
+    out: str | None = None,
 ) -> DataFrame:
-    """Two seasons' top words lined up by rank."""
-    return compare_top_words(
+    """Two seasons' top words lined up by rank, saved as JSON Lines
+    (replacing earlier output) and returned as written."""
+    rows = compare_top_words(
         season_top_words(spark, tables_dir, season_a, k),
         season_top_words(spark, tables_dir, season_b, k),
     )
+    path = out or job_dir(spark, "compare_season_top_words")
+    write_json(rows, path)
+    return read_json(spark, path, COMPARISON_SCHEMA)
 
 
 def season_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,6 +258,14 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     )
 
 
+def word_counts_json_roundtrip(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Save the season word counts as JSON Lines, replacing the folder, and
+    read them back with the declared schema."""
+    path = out or job_dir(spark, "word_counts_json_roundtrip")
+    write_json(season_word_counts(spark, tables_dir), path)
+    return read_json(spark, path, WORD_COUNT_SCHEMA)
+
+
 WORD_COUNT_SCHEMA = T.StructType(
     [
         T.StructField("season", T.IntegerType()),
@@ -244,6 +275,48 @@ WORD_COUNT_SCHEMA = T.StructType(
     ]
 )
 
+# ---------------------------------------------------------------- merging deliveries
+
+
+def line_word_facts(lines: DataFrame) -> DataFrame:
+    """Per distinct line: each kept word and its occurrences in the line."""
+    tokens = explode_tokens(
+        distinct_lines(lines).select("line_id", "season", "text"), text_col="text"
+    )
+    return tokens.groupBy("line_id", "season", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def counts_from_facts(facts: DataFrame) -> DataFrame:
+    """The (season, word) count table implied by per-line word facts."""
+    return facts.groupBy("season", "word").agg(
+        F.sum("n").cast("bigint").alias("count"), F.count(F.lit(1)).alias("lines")
+    )
+
+
+def merge_subtitle_batch(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
+    """Merge a delivery of subtitle lines into the persistent word counts at
+    ``target``; lines merged before add nothing, so re-merging a batch or
+    merging batches in any order gives the same counts."""
+    return merge_batch(spark, line_word_facts(batch), target, ["line_id"], counts_from_facts)
+
+
+def word_counts_merge(spark: SparkSession, tables_dir: str, target: str | None = None, batch_by: str = "episode") -> DataFrame:
+    """Merge the corpus into the word-count target one delivery at a time
+    (default: one episode number per delivery) and return the counts."""
+    import hashlib
+
+    path = target or job_dir(spark, "word_counts_merge", hashlib.sha1(tables_dir.encode()).hexdigest()[:12])
+    lines = _lines(spark, tables_dir, ["line_id", "season", "episode", "text"])
+    keys = [r[0] for r in lines.select(batch_by).distinct().orderBy(batch_by).collect()]
+    result = None
+    for key in keys:
+        batch = lines.where(F.col(batch_by).eqNullSafe(key)).select("line_id", "season", "text")
+        result = merge_subtitle_batch(spark, batch, path)
+    if result is None:
+        result = merge_subtitle_batch(spark, lines.select("line_id", "season", "text"), path)
+    return result.select("season", "word", "count", "lines")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over views named after the tables, stating what the
 # matching jobs return.
@@ -347,3 +420,7 @@ SELECT raw.season, rows, lines, null_lines, blank_lines, markup_lines,
        coalesce(tokens, 0)::BIGINT AS tokens, coalesce(words, 0)::BIGINT AS words
 FROM raw JOIN per_line USING (season) LEFT JOIN tok USING (season)
 """
+
+WORD_COUNTS_MERGE_SQL = SEASON_WORD_COUNTS_SQL
+
+WORD_COUNTS_JSON_ROUNDTRIP_SQL = SEASON_WORD_COUNTS_SQL
