@@ -8,6 +8,7 @@ jobs read it from the session and never invent a machine-local folder.
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,8 +17,9 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder configured for this session.
 
-    Raises when none is configured: a job writing to a folder only one
-    machine can see would lose its output when that machine goes away.
+    Raises on a cluster when none is configured: a job writing to a folder
+    only one machine can see would lose its output when that machine goes
+    away. A local-mode session without one gets a fresh local folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if root:
@@ -26,6 +28,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a fresh
+        # local folder serves, and is registered so later calls agree.
+        folder = tempfile.mkdtemp(prefix="scourkit-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set; configure a shared folder for "
         "job outputs and checkpoints"

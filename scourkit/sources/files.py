@@ -27,11 +27,15 @@ def read_csv_declared(
     header: bool = True,
     multi_line: bool = False,
     keep_whitespace: bool = True,
+    empty_as_null: bool = True,
 ) -> DataFrame:
     """Read CSV with a declared schema bound by position.
 
-    Values keep their leading and trailing whitespace; an empty quoted cell
-    (``""``) reads as empty text and an unquoted empty cell as NULL.
+    Quotes inside quoted values are doubled (``""``). Values keep their
+    leading and trailing whitespace. An unquoted empty cell reads as NULL;
+    a quoted empty cell (``""``) reads as NULL too unless ``empty_as_null``
+    is False, when it reads as empty text. Cells that do not fit their type
+    read as NULL.
     """
     reader = (
         spark.read.schema(schema)
@@ -39,7 +43,11 @@ def read_csv_declared(
         .option("mode", "PERMISSIVE")
         .option("multiLine", multi_line)
         .option("enforceSchema", True)
+        .option("escape", '"')
     )
+    if not empty_as_null:
+        # Only unquoted empty cells are NULL; no real value is U+0000.
+        reader = reader.option("nullValue", "\u0000")
     if keep_whitespace:
         reader = reader.option("ignoreLeadingWhiteSpace", False).option(
             "ignoreTrailingWhiteSpace", False
@@ -48,11 +56,15 @@ def read_csv_declared(
 
 
 def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read headed CSV inferring column types; empty cells read as NULL."""
+    """Read headed CSV inferring column types (one extra pass over the
+    data); empty cells read as NULL."""
     return (
         spark.read.option("header", True)
         .option("inferSchema", True)
         .option("multiLine", multi_line)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -76,17 +88,26 @@ def read_csv_first_field(spark: SparkSession, path: str, column: str = "word") -
     )
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, empty_as_null: bool = False) -> None:
     """Write headed CSV, quoting values that hold separators, quotes or line
-    breaks, keeping surrounding whitespace; replaces the folder."""
-    (
+    breaks (quotes doubled), keeping surrounding whitespace; replaces the
+    folder. NULL is an empty cell; empty text is ``""`` unless
+    ``empty_as_null``, when it is an empty cell too."""
+    w = (
         df.write.mode("overwrite")
         .option("header", header)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
-        .csv(path)
     )
+    if empty_as_null:
+        w = w.option("emptyValue", "")
+    w.csv(path)
+
+
+def write_text_lines(df: DataFrame, column: str, path: str) -> None:
+    """Write one text column as plain lines, replacing the folder."""
+    df.select(column).write.mode("overwrite").text(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:
