@@ -1,0 +1,72 @@
+"""Frequent items with bounded over-count, from mergeable per-partition
+summaries.
+
+Each partition counts its items per group exactly and keeps only the
+``m = ceil(1 / error)`` most frequent, plus a bound: the largest count it
+dropped (at most ``n_i / (m + 1)`` for a partition holding ``n_i`` items of
+the group). The summaries are merged with one small shuffle: an item's
+estimate is its kept counts plus the bound of every partition that dropped
+it. So every estimate lies between the true count ``c`` and
+``c + error x N``, and any item whose true count exceeds ``error x N`` is
+kept by some partition and appears in the result. Only ``m`` rows per group
+and partition cross the network, whatever the vocabulary size.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _summarise(group_col: str, item_col: str, m: int):
+    def run(batches):
+        counts: dict[object, Counter] = {}
+        for pdf in batches:
+            for key, sub in pdf.groupby(group_col, dropna=False):
+                counts.setdefault(key, Counter()).update(sub[item_col].value_counts().to_dict())
+        for key, counter in counts.items():
+            common = counter.most_common(m + 1)
+            bound = common[m][1] if len(common) > m else 0
+            kept = common[:m]
+            yield pd.DataFrame(
+                {
+                    group_col: [key] * (len(kept) + 1),
+                    item_col: [w for w, _ in kept] + [None],
+                    "n": [c for _, c in kept] + [0],
+                    "bound": [bound] * (len(kept) + 1),
+                }
+            )
+
+    return run
+
+
+def frequent_items(df: DataFrame, group_col: str, item_col: str, error: float) -> DataFrame:
+    """Per group, candidate items with ``est_count`` in [c, c + error x N]."""
+    m = math.ceil(1.0 / error)
+    gtype = df.schema[group_col].dataType
+    schema = T.StructType(
+        [
+            T.StructField(group_col, gtype),
+            T.StructField(item_col, T.StringType()),
+            T.StructField("n", T.LongType()),
+            T.StructField("bound", T.LongType()),
+        ]
+    )
+    summaries = df.select(group_col, item_col).mapInPandas(_summarise(group_col, item_col, m), schema)
+    # One marker row per (partition, group) carries that partition's bound.
+    bounds = summaries.where(F.col(item_col).isNull()).groupBy(group_col).agg(
+        F.sum("bound").alias("_all_bounds")
+    )
+    kept = summaries.where(F.col(item_col).isNotNull()).groupBy(group_col, item_col).agg(
+        F.sum("n").alias("_n"), F.sum("bound").alias("_present_bounds")
+    )
+    return kept.join(bounds, group_col).select(
+        group_col,
+        item_col,
+        (F.col("_n") + F.col("_all_bounds") - F.col("_present_bounds")).alias("est_count"),
+    )

@@ -275,6 +275,20 @@ WORD_COUNT_SCHEMA = T.StructType(
     ]
 )
 
+def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20, error: float = 0.001) -> DataFrame:
+    """Each season's k most frequent words from mergeable per-partition
+    summaries: every estimate is at most ``error x N`` above the true count
+    (N the season's tokens), in one pass with bounded shuffle."""
+    from scourkit.operators.sketches import frequent_items
+
+    lines = _lines(spark, tables_dir, ["line_id", "season", "text"])
+    tokens = explode_tokens(distinct_lines(lines).select("season", "text"), text_col="text")
+    est = frequent_items(tokens, "season", "word", error)
+    return top_k_per_group(est, ["season"], "est_count", "word", k).select(
+        "season", "id", "word", "est_count"
+    )
+
+
 # ---------------------------------------------------------------- merging deliveries
 
 
