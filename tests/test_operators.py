@@ -123,10 +123,11 @@ def test_merge_batch_is_idempotent_and_order_free(spark, scratch):
         return df.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
 
     a, b = facts.where("k < 20"), facts.where("k >= 10")
+    # Each merge replaces the current table, so results are collected at once.
     merge_batch(spark, a, f"{scratch}/one", ["k"], derive)
-    first = merge_batch(spark, b, f"{scratch}/one", ["k"], derive)
-    again = merge_batch(spark, b, f"{scratch}/one", ["k"], derive)
+    first = sorted(merge_batch(spark, b, f"{scratch}/one", ["k"], derive).collect())
+    again = sorted(merge_batch(spark, b, f"{scratch}/one", ["k"], derive).collect())
     merge_batch(spark, b, f"{scratch}/two", ["k"], derive)
-    other = merge_batch(spark, a, f"{scratch}/two", ["k"], derive)
+    other = sorted(merge_batch(spark, a, f"{scratch}/two", ["k"], derive).collect())
     want = sorted(derive(facts).collect())
-    assert sorted(first.collect()) == sorted(again.collect()) == sorted(other.collect()) == want
+    assert first == again == other == want
