@@ -27,7 +27,7 @@ def _col(c: ColumnOrName) -> Column:
 def strip_newlines(c: ColumnOrName) -> Column:
     """Delete every line feed, then trim spaces at both ends. Tabs and
     carriage returns stay."""
-    return F.trim(F.regexp_replace(_col(c), "\n", ""))
+    return F.trim(F.translate(_col(c), "\n", ""))
 
 
 def title_case(c: ColumnOrName) -> Column:
@@ -41,14 +41,14 @@ def fold_text(c: ColumnOrName) -> Column:
     return title_case(strip_newlines(c))
 
 
-# Characters U+0000 to U+0020 at either end, as Java's String.trim removes.
-_CONTROL_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters U+0000 to U+0020, the set Java's String.trim removes.
+CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 
 
 def newlines_to_spaces(c: ColumnOrName) -> Column:
     """Turn line feeds into spaces, then trim every character up to U+0020
     at both ends."""
-    return F.regexp_replace(F.translate(_col(c), "\n", " "), _CONTROL_TRIM, "")
+    return F.trim(F.translate(_col(c), "\n", " "), F.lit(CONTROL_AND_SPACE))
 
 
 def capitalize_words(c: ColumnOrName) -> Column:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scourkit.functions.counts import count_for_profile, count_or_null, count_or_zero, count_reject_reason
-from scourkit.functions.text import fold_text, preserve_text
+from scourkit.functions.text import fold_text, newlines_to_spaces, preserve_text, strip_newlines
 from scourkit.operators.merge import merge_batch
 from scourkit.operators.nulls import drop_null_subset, null_profile
 from scourkit.operators.ranking import top_k_per_group
@@ -45,7 +45,7 @@ from scourkit.operators.relational import (
 from scourkit.operators.sampling import stratified_sample
 from scourkit.session import job_dir
 from scourkit.sources.files import read_parquet, write_parquet
-from scourkit.sources.tables import POSTINGS_TEXT_SCHEMA, read_table
+from scourkit.sources.tables import POSTINGS_TEXT_SCHEMA, read_table, spread
 
 REPORT_FIELDS = ["JobTitle", "Company", "Location", "CompanyReviews"]
 TEXT_FIELDS = ["JobTitle", "Company", "Location", "CompanyReviews", "Link"]
@@ -53,25 +53,36 @@ TEXT_FIELDS = ["JobTitle", "Company", "Location", "CompanyReviews", "Link"]
 DIMENSIONS = {"company": "Company", "job": "JobTitle"}
 
 _CLEANERS = {"fold": fold_text, "preserve": preserve_text}
+# The part of each clean-up that can change a leading count.
+_TRIMMERS = {"fold": strip_newlines, "preserve": newlines_to_spaces}
 
 
 # ---------------------------------------------------------------- building blocks
 
 
-def clean_postings(postings: DataFrame, profile: str) -> DataFrame:
+def clean_postings(postings: DataFrame, profile: str, keep_review_text: bool = True) -> DataFrame:
     """Rows with all four report fields, cleaned by ``profile``, with the
-    parsed count in ``reviews``. Other columns are carried unchanged."""
+    parsed count in ``reviews``. Other columns are carried unchanged.
+
+    Capitalisation never changes the leading digits, so the count is read
+    from the review text after the line-feed and trimming steps only; with
+    ``keep_review_text=False`` the capitalised review text is not built.
+    """
     clean = _CLEANERS[profile]
     kept = drop_null_subset(postings, REPORT_FIELDS)
-    cleaned = kept.withColumns({c: clean(c) for c in REPORT_FIELDS})
-    return cleaned.withColumn("reviews", count_for_profile("CompanyReviews", profile))
+    trimmed = _TRIMMERS[profile]("CompanyReviews")
+    cleaned = kept.withColumns({c: clean(c) for c in REPORT_FIELDS if c != "CompanyReviews"})
+    cleaned = cleaned.withColumn("reviews", count_for_profile(trimmed, profile))
+    if keep_review_text:
+        cleaned = cleaned.withColumn("CompanyReviews", clean("CompanyReviews"))
+    return cleaned
 
 
 def distinct_postings(postings: DataFrame, profile: str) -> DataFrame:
     """The cleaned, de-duplicated (JobTitle, Company, Location, reviews)
     rows; NULL counts compare equal."""
     return (
-        clean_postings(postings.select(*REPORT_FIELDS), profile)
+        clean_postings(postings.select(*REPORT_FIELDS), profile, keep_review_text=False)
         .select("JobTitle", "Company", "Location", "reviews")
         .distinct()
     )
@@ -120,11 +131,26 @@ def leader_extremes(rows: DataFrame, dim: str, by: Sequence[str] = ()) -> DataFr
     )
 
 
-def _report_rows(ext: DataFrame, dim: str, label: str) -> DataFrame:
+def stack_dimensions(rows: DataFrame) -> DataFrame:
+    """One row per (dimension, row): ``stats_type`` is the dimension label
+    and ``name`` its value, so all dimensions share one aggregation."""
+    entries = [
+        F.struct(F.lit(label).alias("stats_type"), F.col(col).alias("name"))
+        for label, col in DIMENSIONS.items()
+    ]
+    return rows.select(F.inline(F.array(*entries)), "Location", "reviews")
+
+
+def postings_report(postings: DataFrame, profile: str) -> DataFrame:
+    """The four-row leader report: per dimension, the leader's max and min
+    location. Both dimensions are computed in one pass over the
+    de-duplicated rows."""
+    ext = leader_extremes(stack_dimensions(distinct_postings(postings, profile)), "name", by=["stats_type"])
+
     def entry(loc: str, total: str, kind: str) -> Column:
         return F.struct(
-            F.col(dim).alias("name"),
-            F.lit(label).alias("stats_type"),
+            F.col("name"),
+            F.col("stats_type"),
             F.col(loc).alias("location"),
             F.col(total).cast("bigint").alias("count"),
             F.lit(kind).alias("count_type"),
@@ -135,22 +161,15 @@ def _report_rows(ext: DataFrame, dim: str, label: str) -> DataFrame:
     )
 
 
-def postings_report(postings: DataFrame, profile: str) -> DataFrame:
-    """The four-row leader report: company then job, max then min."""
-    rows = distinct_postings(postings, profile)
-    parts = [
-        _report_rows(leader_extremes(rows, col), col, label) for label, col in DIMENSIONS.items()
-    ]
-    return union_all(*parts)
-
-
 def _postings(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     return read_table(spark, tables_dir, "postings", columns)
 
 
 def _text_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The postings export bound to its declared five-text-column record."""
-    return conform_schema(_postings(spark, tables_dir, TEXT_FIELDS), POSTINGS_TEXT_SCHEMA)
+    """The postings export bound to its declared five-text-column record,
+    spread over the cores for the clean-up that follows."""
+    df = spread(_postings(spark, tables_dir, ["posting_id", *TEXT_FIELDS]), "posting_id")
+    return conform_schema(df, POSTINGS_TEXT_SCHEMA)
 
 
 # ---------------------------------------------------------------- reports

@@ -23,14 +23,16 @@ from scourkit.operators.ranking import rank_within_groups, top_k, top_k_per_grou
 from scourkit.operators.relational import join_on_rank
 from scourkit.session import job_dir
 from scourkit.sources.files import read_json, write_json
-from scourkit.sources.tables import read_table
+from scourkit.sources.tables import read_table, spread
 
 # ---------------------------------------------------------------- building blocks
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each ``line_id`` once, NULL text skipped (copies are identical)."""
-    return lines.dropDuplicates(["line_id"]).where(F.col("text").isNotNull())
+    """Each ``line_id`` once, NULL text skipped. Redelivered lines are
+    identical copies, so ``distinct`` over the selected columns is exact and
+    plans as a hash aggregate instead of a sort."""
+    return lines.where(F.col("text").isNotNull()).distinct()
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
@@ -79,7 +81,10 @@ def compare_top_words(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    return read_table(spark, tables_dir, "subtitle_lines", columns)
+    """Subtitle lines hash-partitioned on ``line_id`` when the source has
+    few splits; that partitioning also serves the de-duplication, which
+    then needs no shuffle of its own."""
+    return spread(read_table(spark, tables_dir, "subtitle_lines", columns), "line_id")
 
 
 # ---------------------------------------------------------------- jobs
@@ -222,7 +227,7 @@ def subtitle_line_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept tokens and distinct words."""
     raw = _lines(spark, tables_dir, ["line_id", "season", "text"])
     rows = raw.groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
-    lines = raw.dropDuplicates(["line_id"])
+    lines = raw.distinct()
     text = F.col("text")
     per_line = lines.groupBy("season").agg(
         F.count(F.lit(1)).alias("lines"),
