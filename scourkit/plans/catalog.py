@@ -31,7 +31,7 @@ from scourkit.operators.nulls import (
     null_subset_rows,
 )
 from scourkit.operators.relational import conform_schema
-from scourkit.session import job_dir
+from scourkit.session import output_dir
 from scourkit.sources.files import read_parquet, write_parquet
 from scourkit.sources.tables import SHOE_SCHEMA, read_table
 
@@ -75,7 +75,7 @@ def catalog_required_rejects(spark: SparkSession, tables_dir: str, out: str | No
     """Write the listings dropped for a missing category or name to a
     quarantine table and return it."""
     rows = required_rejects(_listings(spark, tables_dir))
-    path = out or job_dir(spark, "catalog_required_rejects")
+    path = out or output_dir(spark, "catalog_required_rejects", tables_dir)
     write_parquet(rows, path)
     return read_parquet(spark, path)
 

@@ -24,7 +24,6 @@ jobs that must leave a table write it under the session's shared folder.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,7 +42,7 @@ from scourkit.operators.relational import (
     union_all,
 )
 from scourkit.operators.sampling import stratified_sample
-from scourkit.session import job_dir
+from scourkit.session import output_dir
 from scourkit.sources.files import read_parquet, write_parquet
 from scourkit.sources.tables import POSTINGS_TEXT_SCHEMA, read_table, spread
 
@@ -187,7 +186,7 @@ def postings_report_preserve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _write_clean(spark: SparkSession, tables_dir: str, profile: str, out: str | None) -> DataFrame:
     rows = distinct_postings(_text_postings(spark, tables_dir), profile)
-    path = out or job_dir(spark, f"postings_clean_{profile}")
+    path = out or output_dir(spark, f"postings_clean_{profile}", tables_dir)
     write_parquet(rows, path)
     return read_parquet(spark, path)
 
@@ -259,7 +258,7 @@ def review_rejects(postings: DataFrame) -> DataFrame:
 def postings_review_rejects(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the quarantined review texts as Parquet and return them."""
     rows = review_rejects(_postings(spark, tables_dir, ["posting_id", *REPORT_FIELDS]))
-    path = out or job_dir(spark, "postings_review_rejects")
+    path = out or output_dir(spark, "postings_review_rejects", tables_dir)
     write_parquet(rows, path)
     return read_parquet(spark, path)
 
@@ -440,14 +439,10 @@ def merge_latest_postings(spark: SparkSession, batch: DataFrame, target: str) ->
 
 def latest_posting_per_link(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Merge the whole postings table into the latest-per-link target."""
-    path = target or job_dir(spark, "latest_posting_per_link", _folder_tag(tables_dir))
+    path = target or output_dir(spark, "latest_posting_per_link", tables_dir)
     return merge_latest_postings(spark, _postings(spark, tables_dir), path)
 
 
-def _folder_tag(path: str) -> str:
-    return hashlib.sha1(path.encode()).hexdigest()[:12]
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over a view named ``postings``, stating what the matching
 # jobs return. DuckDB lower-cases 'İ' to plain 'i' and upper-cases 'ß' to

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scourkit.functions.codes import GENDER_CODES, gender_code, round_half_up
 from scourkit.operators.ranking import rank_within_groups, sort_ascending
 from scourkit.operators.relational import conform_schema, filter_range, shift_column
-from scourkit.session import job_dir
+from scourkit.session import output_dir
 from scourkit.sources.files import read_parquet, write_parquet
 from scourkit.sources.tables import SHOPPER_SCHEMA, read_table
 
@@ -42,7 +42,7 @@ def cohort_income(spark: SparkSession, tables_dir: str, out: str | None = None)
     """The cohort report, written as Parquet (replacing earlier output) and
     returned in report order."""
     report = cohort_income_report(_shoppers(spark, tables_dir))
-    path = out or job_dir(spark, "cohort_income")
+    path = out or output_dir(spark, "cohort_income", tables_dir)
     write_parquet(report, path)
     return sort_ascending(read_parquet(spark, path), ["gender", "age"])
 
@@ -64,7 +64,7 @@ def gender_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shoppers_parquet_roundtrip(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the register as Parquet, replacing the folder, and read it back."""
-    path = out or job_dir(spark, "shoppers_parquet_roundtrip")
+    path = out or output_dir(spark, "shoppers_parquet_roundtrip", tables_dir)
     write_parquet(_shoppers(spark, tables_dir), path)
     return read_parquet(spark, path)
 

@@ -21,7 +21,7 @@ from scourkit.functions.tokens import explode_tokens, kept_tokens
 from scourkit.operators.merge import merge_batch
 from scourkit.operators.ranking import rank_within_groups, top_k, top_k_per_group
 from scourkit.operators.relational import join_on_rank
-from scourkit.session import job_dir
+from scourkit.session import output_dir
 from scourkit.sources.files import read_json, write_json
 from scourkit.sources.tables import read_table, spread
 
@@ -123,7 +123,7 @@ def compare_season_top_words(
         season_top_words(spark, tables_dir, season_a, k),
         season_top_words(spark, tables_dir, season_b, k),
     )
-    path = out or job_dir(spark, "compare_season_top_words")
+    path = out or output_dir(spark, "compare_season_top_words", tables_dir)
     write_json(rows, path)
     return read_json(spark, path, COMPARISON_SCHEMA)
 
@@ -266,7 +266,7 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 def word_counts_json_roundtrip(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Save the season word counts as JSON Lines, replacing the folder, and
     read them back with the declared schema."""
-    path = out or job_dir(spark, "word_counts_json_roundtrip")
+    path = out or output_dir(spark, "word_counts_json_roundtrip", tables_dir)
     write_json(season_word_counts(spark, tables_dir), path)
     return read_json(spark, path, WORD_COUNT_SCHEMA)
 
@@ -322,9 +322,7 @@ def merge_subtitle_batch(spark: SparkSession, batch: DataFrame, target: str) ->
 def word_counts_merge(spark: SparkSession, tables_dir: str, target: str | None = None, batch_by: str = "episode") -> DataFrame:
     """Merge the corpus into the word-count target one delivery at a time
     (default: one episode number per delivery) and return the counts."""
-    import hashlib
-
-    path = target or job_dir(spark, "word_counts_merge", hashlib.sha1(tables_dir.encode()).hexdigest()[:12])
+    path = target or output_dir(spark, "word_counts_merge", tables_dir)
     lines = _lines(spark, tables_dir, ["line_id", "season", "episode", "text"])
     keys = [r[0] for r in lines.select(batch_by).distinct().orderBy(batch_by).collect()]
     result = None

@@ -7,6 +7,7 @@ jobs read it from the session and never invent a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import tempfile
 import uuid
@@ -51,6 +52,17 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(checkpoint_root(spark), "scourkit", *parts)
 
 
+def source_tag(source: str) -> str:
+    """A short stable tag naming an input folder, so outputs of the same job
+    over different inputs never share a folder."""
+    return hashlib.sha1(source.encode()).hexdigest()[:12]
+
+
+def output_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The stable output folder of ``job`` run over the tables in ``source``."""
+    return job_dir(spark, job, source_tag(source))
+
+
 def run_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder, unique to this run, under the shared folder."""
     return job_dir(spark, *parts, uuid.uuid4().hex)

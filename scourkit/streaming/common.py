@@ -15,7 +15,6 @@ half-written batch folder that the replay replaces.
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 from collections.abc import Callable, Sequence
 
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from scourkit.session import job_dir
+from scourkit.session import job_dir, source_tag
 from scourkit.sources.tables import SCHEMAS
 
 
@@ -56,13 +55,17 @@ def event_time(c: str | Column) -> Column:
     )
 
 
+# Version of the state and output layout of the streaming jobs; a change of
+# a job's state schema gets a new version so old checkpoints are not reused.
+STATE_LAYOUT = "v2"
+
+
 def stream_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     """(output folder, checkpoint folder) of one job over one source folder.
 
     Both are stable, so running the job again resumes from its checkpoint.
     """
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    base = job_dir(spark, "streams", job, tag)
+    base = job_dir(spark, "streams", STATE_LAYOUT, job, source_tag(source))
     return posixpath.join(base, "out"), posixpath.join(base, "checkpoint")
 
 

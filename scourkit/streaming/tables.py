@@ -6,6 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from scourkit.functions.tokens import explode_tokens
@@ -104,16 +105,38 @@ def season_counts(stream: DataFrame) -> DataFrame:
     return tokens.groupBy("season", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _publish_top(df: DataFrame, batch_id: int, out: str, k: int) -> None:
-    top = top_k_per_group(df, ["season"], "count", "word", k).select("season", "id", "word", "count")
+def _publish_top(changed: DataFrame, batch_id: int, out: str, k: int) -> None:
+    """Publish the new top k per season from the previous ranking and the
+    counts this micro-batch changed. Counts only grow, so a word that was
+    neither ranked nor changed cannot enter the ranking; the work per
+    trigger is bounded by k plus the changed words."""
+    spark = changed.sparkSession
+    candidates = changed.select("season", "word", "count")
+    previous = _previous_ranking(spark, out, batch_id)
+    if previous is not None:
+        candidates = candidates.unionByName(previous.select("season", "word", "count"))
+    latest = candidates.groupBy("season", "word").agg(F.max("count").alias("count"))
+    top = top_k_per_group(latest, ["season"], "count", "word", k).select("season", "id", "word", "count")
     write_batch(top, out, batch_id)
 
 
+def _previous_ranking(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+    """The ranking published by the latest batch before ``batch_id``."""
+    try:
+        df = spark.read.parquet(out)
+    except AnalysisException:
+        return None
+    earlier = df.where(F.col("batch") < batch_id)
+    last = earlier.agg(F.max("batch").alias("batch"))
+    return earlier.join(last, "batch").drop("batch")
+
+
 def start_season_top_words(stream: DataFrame, out: str, checkpoint: str, k: int = 20, available_now: bool = True) -> StreamingQuery:
     """After each micro-batch, publish every season's top k words as a
-    complete table."""
+    complete table. The aggregation runs in update mode, so only the
+    counts that changed leave the state store."""
     w = (
-        season_counts(stream).writeStream.outputMode("complete")
+        season_counts(stream).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: _publish_top(df, batch_id, out, k))
     )
