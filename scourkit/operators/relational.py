@@ -2,7 +2,7 @@
 
 These are the table operators behind the postings, cohort and fleet reports.
 Each is a plain ``DataFrame -> DataFrame`` function usable with
-``df.transform``; none collects rows to the driver. Where a reference value
+``df.transform``; none collects rows to the driver. Where a single value
 has to reach every row (a leader key, a fleet-wide mean) it travels as a
 one-row DataFrame joined in with a broadcast, whose size is bounded by
 construction.

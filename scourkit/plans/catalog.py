@@ -135,7 +135,7 @@ def category_rating_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over a view named ``shoe_listings``.
 
 CATALOG_NULL_POLICY_SQL = """

@@ -443,7 +443,7 @@ def latest_posting_per_link(spark: SparkSession, tables_dir: str, target: str |
     return merge_latest_postings(spark, _postings(spark, tables_dir), path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over a view named ``postings``, stating what the matching
 # jobs return. DuckDB lower-cases 'İ' to plain 'i' and upper-cases 'ß' to
 # 'ẞ', so the statements spell out the Unicode full mappings Spark applies.

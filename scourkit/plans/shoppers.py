@@ -170,7 +170,7 @@ def shopper_segments_kmeans(spark: SparkSession, tables_dir: str, k: int = 5) ->
     return kmeans_segments(points, k)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over a view named ``shoppers``. Means are rounded half
 # away from zero with integer arithmetic so no binary fraction decides a half.
 

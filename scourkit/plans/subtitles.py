@@ -334,7 +334,7 @@ def word_counts_merge(spark: SparkSession, tables_dir: str, target: str | None =
     return result.select("season", "word", "count", "lines")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over views named after the tables, stating what the
 # matching jobs return.
 

@@ -167,7 +167,7 @@ def postings_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_latest(spark, out, ["link_key"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over a view named ``postings``: the tables each stream
 # must hold once it has consumed the whole table.
 

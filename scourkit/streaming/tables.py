@@ -151,7 +151,7 @@ def stream_season_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _latest_batch(spark, out)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements: the tables each stream must hold once it has consumed
 # the whole source table.
 
