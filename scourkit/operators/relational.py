@@ -3,9 +3,9 @@
 These are the table operators behind the postings, cohort and fleet reports.
 Each is a plain ``DataFrame -> DataFrame`` function usable with
 ``df.transform``; none collects rows to the driver. Where a single value
-has to reach every row (a leader key, a fleet-wide mean) it travels as a
-one-row DataFrame joined in with a broadcast, whose size is bounded by
-construction.
+has to reach every row it travels as a scalar subquery (a fleet-wide mean)
+or as a one-row DataFrame joined in with a broadcast (a leader key), whose
+size is bounded by construction.
 """
 
 from __future__ import annotations
@@ -167,13 +167,14 @@ def argmin_with_value(df: DataFrame, label: str, total: str) -> DataFrame:
     )
 
 
-def attach_global_stat(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Put a one-row table of table-wide aggregates on every row.
+def attach_global_stat(df: DataFrame, source: DataFrame, stats: Mapping[str, Column]) -> DataFrame:
+    """Put table-wide aggregates of ``source`` on every row of ``df``.
 
-    ``stats`` must be a global aggregate (exactly one row), so broadcasting
-    it is safe at any input size.
+    Each aggregate is a scalar subquery: Spark computes it once, with
+    map-side partial aggregation, and hands the single value to every task,
+    so no join and no window over the whole table is needed.
     """
-    return df.crossJoin(F.broadcast(stats))
+    return df.withColumns({name: source.select(agg).scalar() for name, agg in stats.items()})
 
 
 def join_on_rank(left: DataFrame, right: DataFrame, key: str = "id") -> DataFrame:

@@ -43,9 +43,9 @@ def test_scan_prunes_and_pushes_filters(spark, tables):
     assert "PushedFilters: [IsNotNull(season), EqualTo(season,2)" in text or "EqualTo(season,2)" in text
 
 
-def test_fleet_mean_is_broadcast_of_one_row(spark, tables):
+def test_fleet_mean_is_a_scalar_subquery(spark, tables):
     text = plan_text(vehicles.enrich_fleet(vehicles._vehicles(spark, tables))[0])
-    assert "BroadcastNestedLoopJoin" in text or "BroadcastExchange" in text
+    assert "Subquery" in text and "Join" not in text
 
 
 def test_catalog_policy_is_idempotent(spark, tables):
