@@ -66,11 +66,19 @@ def top_k_per_group(
     k: int,
     id_col: str = "id",
 ) -> DataFrame:
-    """The k best rows of every group with their 0-based rank."""
+    """The k best rows of every group with their 0-based rank.
+
+    The filter is on the bare ``row_number()``, which lets Spark keep only
+    the k best rows per group in every partition before the shuffle
+    (a partial window group limit), so a hot group ships at most k rows
+    from each partition.
+    """
     w = Window.partitionBy(*group).orderBy(*_order(measure, tie_key))
     return (
-        df.withColumn(id_col, (F.row_number().over(w) - 1).cast("int"))
-        .where(F.col(id_col) < k)
+        df.withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") <= k)
+        .withColumn(id_col, (F.col("_rn") - 1).cast("int"))
+        .drop("_rn")
     )
 
 

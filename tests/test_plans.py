@@ -31,6 +31,11 @@ def test_no_python_in_plans(spark, tables, job):
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
+def test_top_k_per_group_has_partial_limit(spark, tables):
+    text = plan_text(subtitles.episode_top_words(spark, tables))
+    assert "WindowGroupLimit" in text
+
+
 def test_top_words_is_take_ordered(spark, tables):
     text = plan_text(subtitles.season_top_words(spark, tables))
     assert "TakeOrderedAndProject" in text
