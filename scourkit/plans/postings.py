@@ -137,7 +137,11 @@ def stack_dimensions(rows: DataFrame) -> DataFrame:
         F.struct(F.lit(label).alias("stats_type"), F.col(col).alias("name"))
         for label, col in DIMENSIONS.items()
     ]
-    return rows.select(F.inline(F.array(*entries)), "Location", "reviews")
+    # Names are never NULL here (the four fields were required); saying so
+    # keeps both uses of the stacked rows identical, so their shuffle is shared.
+    return rows.select(F.inline(F.array(*entries)), "Location", "reviews").where(
+        F.col("name").isNotNull()
+    )
 
 
 def postings_report(postings: DataFrame, profile: str) -> DataFrame:
