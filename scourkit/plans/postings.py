@@ -165,14 +165,16 @@ def postings_report(postings: DataFrame, profile: str) -> DataFrame:
 
 
 def _postings(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, tables_dir, "postings", columns)
+    """Postings columns, spread over the cores for the clean-up that follows
+    when the source arrives in few splits."""
+    cols = columns if columns is None or "posting_id" in columns else ["posting_id", *columns]
+    df = spread(read_table(spark, tables_dir, "postings", cols), "posting_id")
+    return df if columns is None else df.select(*columns)
 
 
 def _text_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The postings export bound to its declared five-text-column record,
-    spread over the cores for the clean-up that follows."""
-    df = spread(_postings(spark, tables_dir, ["posting_id", *TEXT_FIELDS]), "posting_id")
-    return conform_schema(df, POSTINGS_TEXT_SCHEMA)
+    """The postings export bound to its declared five-text-column record."""
+    return conform_schema(_postings(spark, tables_dir, TEXT_FIELDS), POSTINGS_TEXT_SCHEMA)
 
 
 # ---------------------------------------------------------------- reports
