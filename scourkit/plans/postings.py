@@ -24,7 +24,7 @@ jobs that must leave a table write it under the session's shared folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,12 +130,12 @@ def leader_extremes(rows: DataFrame, dim: str, by: Sequence[str] = ()) -> DataFr
     )
 
 
-def stack_dimensions(rows: DataFrame) -> DataFrame:
+def stack_dimensions(rows: DataFrame, dimensions: Mapping[str, str] | None = None) -> DataFrame:
     """One row per (dimension, row): ``stats_type`` is the dimension label
     and ``name`` its value, so all dimensions share one aggregation."""
     entries = [
         F.struct(F.lit(label).alias("stats_type"), F.col(col).alias("name"))
-        for label, col in DIMENSIONS.items()
+        for label, col in (dimensions or DIMENSIONS).items()
     ]
     # Names are never NULL here (the four fields were required); saying so
     # keeps both uses of the stacked rows identical, so their shuffle is shared.
@@ -144,11 +144,12 @@ def stack_dimensions(rows: DataFrame) -> DataFrame:
     )
 
 
-def postings_report(postings: DataFrame, profile: str) -> DataFrame:
-    """The four-row leader report: per dimension, the leader's max and min
-    location. Both dimensions are computed in one pass over the
-    de-duplicated rows."""
-    ext = leader_extremes(stack_dimensions(distinct_postings(postings, profile)), "name", by=["stats_type"])
+def postings_report(postings: DataFrame, profile: str, dimensions: Mapping[str, str] | None = None) -> DataFrame:
+    """The leader report: per dimension (label to column, by default company
+    and job title), the leader's max and min location. All dimensions are
+    computed in one pass over the de-duplicated rows."""
+    rows = distinct_postings(postings, profile)
+    ext = leader_extremes(stack_dimensions(rows, dimensions), "name", by=["stats_type"])
 
     def entry(loc: str, total: str, kind: str) -> Column:
         return F.struct(

@@ -6,6 +6,7 @@ from scourkit.sources.files import (
     read_csv_inferred,
     read_json,
     read_parquet,
+    read_text_lines,
     write_csv,
     write_json,
     write_parquet,
@@ -14,6 +15,6 @@ from scourkit.sources.tables import SCHEMAS, read_table, table_path
 
 __all__ = [
     "SCHEMAS", "read_csv_declared", "read_csv_first_field", "read_csv_inferred",
-    "read_json", "read_parquet", "read_table", "table_path", "write_csv",
+    "read_json", "read_parquet", "read_text_lines", "read_table", "table_path", "write_csv",
     "write_json", "write_parquet",
 ]

@@ -88,6 +88,11 @@ def read_csv_first_field(spark: SparkSession, path: str, column: str = "word") -
     )
 
 
+def read_text_lines(spark: SparkSession, path: str, column: str = "word") -> DataFrame:
+    """Read each physical line whole, commas included, as one text column."""
+    return spark.read.text(path).withColumnRenamed("value", column)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, empty_as_null: bool = False) -> None:
     """Write headed CSV, quoting values that hold separators, quotes or line
     breaks (quotes doubled), keeping surrounding whitespace; replaces the

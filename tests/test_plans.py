@@ -89,3 +89,12 @@ def test_report_on_empty_and_null_counts(spark):
     assert postings.postings_report(src, "fold").count() == 0
     assert postings.postings_report(src.where(F.lit(False)), "fold").count() == 0
     assert postings.postings_report(src, "preserve").count() == 4
+
+
+def test_report_takes_other_dimensions(spark):
+    rows = [("T1", "C1", "L1", "5 reviews", None), ("T2", "C1", "L2", "7 reviews", None),
+            ("T2", "C2", "L1", "9 reviews", None)]
+    src = spark.createDataFrame(rows, POSTINGS_TEXT_SCHEMA)
+    got = postings.postings_report(src, "fold", {"location": "Location"}).collect()
+    assert sorted((r["stats_type"], r["name"], r["location"], r["count"], r["count_type"]) for r in got) == [
+        ("location", "L1", "L1", 14, "max"), ("location", "L1", "L1", 14, "min")]

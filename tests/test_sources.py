@@ -12,6 +12,7 @@ from scourkit.sources.files import (
     read_csv_inferred,
     read_json,
     read_parquet,
+    read_text_lines,
     write_csv,
     write_json,
     write_parquet,
@@ -76,6 +77,8 @@ def test_first_field_reader(spark, scratch):
     write_text_lines(spark.createDataFrame([(x,) for x in lines], "value string"), "value", f"{scratch}/t")
     got = sorted((r[0] for r in read_csv_first_field(spark, f"{scratch}/t").collect()), key=repr)
     assert got == sorted(["hello", None, '{"a": 1', "  spaced  ", "no comma"], key=repr)
+    whole = sorted(r[0] for r in read_text_lines(spark, f"{scratch}/t").collect())
+    assert whole == sorted(lines)
 
 
 def test_json_and_parquet_round_trips(spark, scratch):
