@@ -1,15 +1,23 @@
-"""Merging delivered batches into persistent tables.
+"""Merging delivered batches into persistent keyed tables.
 
-A merged table is kept as two parts under one folder:
+A merged table lives in one folder with three parts:
 
-* ``facts/`` -- the distinct source records merged so far, append-only.
-  A batch appends only records whose key is not there yet, so merging the
-  same batch twice, or batches in any order, yields the same facts.
-* ``current/`` -- the keyed result, recomputed from the facts after each
-  merge and written in place of the previous one.
+* ``facts/`` -- the distinct source records merged so far, append-only,
+  each tagged with the number of the merge that added it. A batch appends
+  only records whose key is not there yet, so merging the same batch twice,
+  or batches in any order, yields the same facts.
+* ``versions/v=<n>/`` -- complete versions of the keyed result. Version n
+  folds every fact of merges up to n into version n-1, so a merge costs the
+  size of its batch plus one pass over the previous result, never a pass
+  over all history.
+* ``log/`` -- one row per committed version, written after the version
+  itself. Readers use the newest logged version.
 
-Because the result is a pure function of the facts, a merge that stops
-between the two writes is repaired by running it again.
+If a merge stops after appending facts but before logging its version, the
+next merge folds those pending facts in too; a version folder left half
+written is simply written again. The result must be a mergeable aggregate:
+``reaggregate`` applied to the union of partial results gives the result of
+their union.
 """
 
 from __future__ import annotations
@@ -17,8 +25,11 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Summarise = Callable[[DataFrame], DataFrame]
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -31,11 +42,28 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def append_new_facts(spark: SparkSession, facts: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Append the rows of ``facts`` whose key is not yet stored at ``path``."""
-    existing = read_if_exists(spark, path)
-    new = facts if existing is None else facts.join(existing.select(*keys).distinct(), list(keys), "left_anti")
-    new.write.mode("append").parquet(path)
+def _paths(target: str) -> tuple[str, str, str]:
+    return (
+        posixpath.join(target, "facts"),
+        posixpath.join(target, "versions"),
+        posixpath.join(target, "log"),
+    )
+
+
+def _max_of(df: DataFrame | None, column: str) -> int:
+    if df is None:
+        return -1
+    value = df.agg(F.max(column)).first()[0]
+    return -1 if value is None else int(value)
+
+
+def current_version(spark: SparkSession, target: str) -> DataFrame | None:
+    """The newest committed version of a merged table, or None."""
+    _, versions, log = _paths(target)
+    latest = _max_of(read_if_exists(spark, log), "version")
+    if latest < 0:
+        return None
+    return spark.read.parquet(posixpath.join(versions, f"v={latest}"))
 
 
 def merge_batch(
@@ -43,12 +71,34 @@ def merge_batch(
     batch_facts: DataFrame,
     target: str,
     fact_keys: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame],
+    summarise: Summarise,
+    reaggregate: Summarise,
 ) -> DataFrame:
     """Merge one batch of facts into ``target`` and return the current
-    result table, ``derive(all facts)``."""
-    facts_path = posixpath.join(target, "facts")
-    current_path = posixpath.join(target, "current")
-    append_new_facts(spark, batch_facts, facts_path, fact_keys)
-    derive(spark.read.parquet(facts_path)).write.mode("overwrite").parquet(current_path)
-    return spark.read.parquet(current_path)
+    result.
+
+    ``summarise`` turns facts into a partial result; ``reaggregate`` merges
+    partial results (the previous version and the new partial) into one.
+    """
+    facts_path, versions, log = _paths(target)
+    facts = read_if_exists(spark, facts_path)
+    merge_no = _max_of(facts, "_merge") + 1
+    new = batch_facts
+    if facts is not None:
+        new = new.join(facts.select(*fact_keys).distinct(), list(fact_keys), "left_anti")
+    new.withColumn("_merge", F.lit(merge_no)).write.mode("append").parquet(facts_path)
+
+    logged = _max_of(read_if_exists(spark, log), "version")
+    all_facts = spark.read.parquet(facts_path)
+    pending = all_facts.where(F.col("_merge") > logged).drop("_merge")
+    newest = _max_of(all_facts, "_merge")
+    if newest <= logged:
+        current = current_version(spark, target)
+        return summarise(pending) if current is None else current
+    partial = summarise(pending)
+    previous = current_version(spark, target)
+    result = partial if previous is None else reaggregate(previous.unionByName(partial))
+    version_path = posixpath.join(versions, f"v={newest}")
+    result.write.mode("overwrite").parquet(version_path)
+    spark.createDataFrame([(newest,)], "version long").write.mode("append").parquet(log)
+    return spark.read.parquet(version_path)

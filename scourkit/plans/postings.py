@@ -436,12 +436,33 @@ def latest_per_link(records: DataFrame) -> DataFrame:
     )
 
 
+def merge_latest_states(states: DataFrame) -> DataFrame:
+    """Combine partial latest-per-link rows of the same key: the newest
+    record wins, the first scrape is the earliest, and scrape counts add up
+    (each partial counts posting ids the others do not hold)."""
+    latest = F.max(
+        F.struct(
+            F.col("scraped_at"), F.col("posting_id"), F.col("JobTitle"), F.col("Company"),
+            F.col("Location"), F.col("CompanyReviews"),
+        )
+    )
+    return (
+        states.groupBy("link_key")
+        .agg(latest.alias("_l"), F.min("first_seen").alias("first_seen"), F.sum("scrapes").alias("scrapes"))
+        .select(
+            "link_key", "_l.posting_id", "_l.JobTitle", "_l.Company", "_l.Location",
+            "_l.CompanyReviews", "_l.scraped_at", "first_seen", "scrapes",
+        )
+    )
+
+
 def merge_latest_postings(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     """Merge a batch of postings into the latest-per-link table at
     ``target``. Records are stored once per posting_id, so re-merging a
-    batch or merging batches in any order gives the same table."""
+    batch or merging batches in any order gives the same table; each merge
+    costs its batch plus one pass over the current table."""
     facts = batch.where(F.col("Link").isNotNull()).dropDuplicates(["posting_id"])
-    return merge_batch(spark, facts, target, ["posting_id"], latest_per_link)
+    return merge_batch(spark, facts, target, ["posting_id"], latest_per_link, merge_latest_states)
 
 
 def latest_posting_per_link(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -312,11 +312,19 @@ def counts_from_facts(facts: DataFrame) -> DataFrame:
     )
 
 
+def add_counts(partials: DataFrame) -> DataFrame:
+    """Add up partial (season, word) counts over disjoint sets of lines."""
+    return partials.groupBy("season", "word").agg(
+        F.sum("count").cast("bigint").alias("count"), F.sum("lines").cast("bigint").alias("lines")
+    )
+
+
 def merge_subtitle_batch(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     """Merge a delivery of subtitle lines into the persistent word counts at
     ``target``; lines merged before add nothing, so re-merging a batch or
-    merging batches in any order gives the same counts."""
-    return merge_batch(spark, line_word_facts(batch), target, ["line_id"], counts_from_facts)
+    merging batches in any order gives the same counts. Each merge counts
+    only its new lines and adds them to the current table."""
+    return merge_batch(spark, line_word_facts(batch), target, ["line_id"], counts_from_facts, add_counts)
 
 
 def word_counts_merge(spark: SparkSession, tables_dir: str, target: str | None = None, batch_by: str = "episode") -> DataFrame:

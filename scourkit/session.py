@@ -58,9 +58,14 @@ def source_tag(source: str) -> str:
     return hashlib.sha1(source.encode()).hexdigest()[:12]
 
 
+# Version of the layout of job output folders; bumped when a job's stored
+# layout changes so folders written by older code are not read back.
+OUTPUT_LAYOUT = "v2"
+
+
 def output_dir(spark: SparkSession, job: str, source: str) -> str:
     """The stable output folder of ``job`` run over the tables in ``source``."""
-    return job_dir(spark, job, source_tag(source))
+    return job_dir(spark, OUTPUT_LAYOUT, job, source_tag(source))
 
 
 def run_dir(spark: SparkSession, *parts: str) -> str:

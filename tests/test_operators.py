@@ -119,15 +119,37 @@ def test_frequent_items_bounds(spark):
 def test_merge_batch_is_idempotent_and_order_free(spark, scratch):
     facts = spark.createDataFrame([(i, i % 3) for i in range(30)], "k long, g long")
 
-    def derive(df):
+    def summarise(df):
         return df.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
 
+    def reaggregate(df):
+        return df.groupBy("g").agg(F.sum("n").alias("n"))
+
     a, b = facts.where("k < 20"), facts.where("k >= 10")
-    # Each merge replaces the current table, so results are collected at once.
-    merge_batch(spark, a, f"{scratch}/one", ["k"], derive)
-    first = sorted(merge_batch(spark, b, f"{scratch}/one", ["k"], derive).collect())
-    again = sorted(merge_batch(spark, b, f"{scratch}/one", ["k"], derive).collect())
-    merge_batch(spark, b, f"{scratch}/two", ["k"], derive)
-    other = sorted(merge_batch(spark, a, f"{scratch}/two", ["k"], derive).collect())
-    want = sorted(derive(facts).collect())
+    # Each merge writes a new version, so results are collected at once.
+    merge_batch(spark, a, f"{scratch}/one", ["k"], summarise, reaggregate)
+    first = sorted(tuple(r) for r in merge_batch(spark, b, f"{scratch}/one", ["k"], summarise, reaggregate).collect())
+    again = sorted(tuple(r) for r in merge_batch(spark, b, f"{scratch}/one", ["k"], summarise, reaggregate).collect())
+    merge_batch(spark, b, f"{scratch}/two", ["k"], summarise, reaggregate)
+    other = sorted(tuple(r) for r in merge_batch(spark, a, f"{scratch}/two", ["k"], summarise, reaggregate).collect())
+    want = sorted(tuple(r) for r in summarise(facts).collect())
     assert first == again == other == want
+
+
+def test_merge_recovers_pending_facts(spark, scratch):
+    """Facts appended by a merge that stopped before logging its version are
+    folded in by the next merge."""
+    facts = spark.createDataFrame([(i, i % 2) for i in range(10)], "k long, g long")
+
+    def summarise(df):
+        return df.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+
+    def reaggregate(df):
+        return df.groupBy("g").agg(F.sum("n").alias("n"))
+
+    target = f"{scratch}/t"
+    merge_batch(spark, facts.where("k < 4"), target, ["k"], summarise, reaggregate)
+    # A merge that got as far as appending its facts, then stopped.
+    facts.where("k >= 4 and k < 7").withColumn("_merge", F.lit(1)).write.mode("append").parquet(f"{target}/facts")
+    got = merge_batch(spark, facts.where("k >= 7"), target, ["k"], summarise, reaggregate)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in summarise(facts).collect())
