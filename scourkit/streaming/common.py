@@ -8,9 +8,11 @@ micro-batches.
 Keyed results are kept current with *merge on read*: each micro-batch writes
 the rows it changed into its own sub-folder ``batch=<id>`` (rewriting that
 sub-folder if the batch is replayed after a failure, so replays are
-idempotent), and readers take the row of the latest batch per key. Nothing
-rewrites the whole table per batch, and a crash leaves at worst one
-half-written batch folder that the replay replaces.
+idempotent), and readers take the row of the latest batch per key. Every
+``SNAPSHOT_EVERY`` batches the whole current table is written as a snapshot,
+so a reader combines the newest snapshot with at most that many batches.
+Nothing rewrites the whole table on every batch, and a crash leaves at worst
+one half-written folder that the replay replaces.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,7 +60,7 @@ def event_time(c: str | Column) -> Column:
 
 # Version of the state and output layout of the streaming jobs; a change of
 # a job's state schema gets a new version so old checkpoints are not reused.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def stream_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
@@ -75,15 +78,49 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(posixpath.join(path, f"batch={batch_id}"))
 
 
+# Keyed stream outputs write a snapshot of the whole table every this many
+# micro-batches, so readers never scan more than this many batch folders.
+SNAPSHOT_EVERY = 20
+
+
+def _snapshots(path: str) -> str:
+    return path.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
+    try:
+        snaps = spark.read.parquet(_snapshots(path))
+    except AnalysisException:
+        return -1, None
+    last = snaps.agg(F.max("upto")).first()[0]
+    if last is None:
+        return -1, None
+    return int(last), snaps.where(F.col("upto") == last).drop("upto")
+
+
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of a merge-on-read folder: per key, the row written
-    by the latest batch."""
-    df = spark.read.parquet(path)
+    """The current table of a merge-on-read folder: per key, the row of the
+    latest batch, read from the newest snapshot plus the batches after it."""
+    upto, snapshot = _latest_snapshot(spark, path)
+    df = spark.read.parquet(path).where(F.col("batch") > upto)
+    if snapshot is not None:
+        df = snapshot.withColumn("batch", F.lit(upto).cast(df.schema["batch"].dataType)).unionByName(df)
     cols = [c for c in df.columns if c != "batch"]
     latest = F.max_by(F.struct(*[F.col(c) for c in cols if c not in keys]), F.col("batch"))
     return df.groupBy(*keys).agg(latest.alias("_r")).select(*keys, "_r.*").select(*cols)
 
 
+def write_keyed_batch(df: DataFrame, path: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Write a micro-batch of changed keyed rows, and every
+    ``SNAPSHOT_EVERY`` batches a snapshot of the whole current table."""
+    write_batch(df, path, batch_id)
+    if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+        spark = df.sparkSession
+        current = read_latest(spark, path, keys)
+        target = posixpath.join(_snapshots(path), f"upto={batch_id}")
+        current.write.mode("overwrite").parquet(target)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to drain its input, re-raising its
     failure."""

@@ -23,7 +23,7 @@ from scourkit.streaming.common import (
     run_to_end,
     stream_dirs,
     stream_table,
-    write_batch,
+    write_keyed_batch,
 )
 
 LATENESS = "11 days"
@@ -132,7 +132,7 @@ def start_company_totals(stream: DataFrame, out: str, checkpoint: str, lateness:
         company_totals(stream, lateness)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id))
+        .foreachBatch(lambda df, batch_id: write_keyed_batch(df, out, batch_id, ["Company"]))
     )
     return (w.trigger(availableNow=True) if available_now else w).start()
 
@@ -155,7 +155,7 @@ def start_link_upsert(stream: DataFrame, out: str, checkpoint: str, lateness: st
         latest_per_link(distinct_records(stream, lateness))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id))
+        .foreachBatch(lambda df, batch_id: write_keyed_batch(df, out, batch_id, ["link_key"]))
     )
     return (w.trigger(availableNow=True) if available_now else w).start()
 

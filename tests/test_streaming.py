@@ -142,3 +142,18 @@ def test_season_top_words_stream(spark, scratch):
     run_in_steps(spark, src, st.start_season_top_words, batches, "subtitle_lines", SCHEMAS["subtitle_lines"], out, ckpt)
     got = sorted(tuple(r) for r in st._latest_batch(spark, out).collect())
     assert got == [(1, 0, "a", 2), (1, 1, "b", 1), (1, 2, "c", 1), (2, 0, "b", 1), (2, 1, "c", 1)]
+
+
+def test_keyed_output_snapshots(spark, scratch, monkeypatch):
+    """With a snapshot every two batches, readers still see the latest row
+    per key."""
+    from scourkit.streaming import common
+
+    monkeypatch.setattr(common, "SNAPSHOT_EVERY", 2)
+    out = f"{scratch}/keyed"
+    for b in range(5):
+        rows = [(k, b * 10 + k) for k in range(b + 1)]
+        common.write_keyed_batch(spark.createDataFrame(rows, "k long, v long"), out, b, ["k"])
+    got = sorted(tuple(r) for r in read_latest(spark, out, ["k"]).collect())
+    assert got == [(k, 40 + k) for k in range(5)]
+    assert os.path.isdir(f"{out}_snapshots/upto=4")
