@@ -39,7 +39,6 @@ from scourkit.operators.relational import (
     extremes_by_group,
     keep_leader_rows,
     leader_key,
-    union_all,
 )
 from scourkit.operators.sampling import stratified_sample
 from scourkit.session import output_dir
