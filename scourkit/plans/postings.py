@@ -223,6 +223,14 @@ def leader_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leader_key(totals, "Company", "reviews_sum")
 
 
+def leader_job_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The job title with the largest non-NULL review total after folding
+    clean-up (ties to the smaller title)."""
+    rows = distinct_postings(_text_postings(spark, tables_dir), "fold")
+    totals = rows.groupBy("JobTitle").agg(F.sum(F.col("reviews").cast("bigint")).alias("reviews_sum"))
+    return leader_key(totals, "JobTitle", "reviews_sum")
+
+
 def company_location_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every company's highest- and lowest-total location."""
     rows = distinct_postings(_text_postings(spark, tables_dir), "fold")
@@ -557,6 +565,11 @@ SELECT Company, sum(reviews)::BIGINT AS reviews_sum
 FROM ({_distinct_sql('fold')}) GROUP BY Company HAVING sum(reviews) IS NOT NULL
 ORDER BY reviews_sum DESC, Company LIMIT 1"""
 
+LEADER_JOB_TITLE_SQL = f"""
+SELECT JobTitle, sum(reviews)::BIGINT AS reviews_sum
+FROM ({_distinct_sql('fold')}) GROUP BY JobTitle HAVING sum(reviews) IS NOT NULL
+ORDER BY reviews_sum DESC, JobTitle LIMIT 1"""
+
 COMPANY_LOCATION_EXTREMES_SQL = f"""
 WITH p AS (SELECT Company, Location, sum(reviews)::BIGINT AS total
            FROM ({_distinct_sql('fold')}) GROUP BY ALL HAVING sum(reviews) IS NOT NULL),

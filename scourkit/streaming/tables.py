@@ -11,7 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scourkit.functions.tokens import explode_tokens
 from scourkit.operators.ranking import top_k_per_group
-from scourkit.plans.catalog import CATALOG_NULL_POLICY_SQL, apply_null_policy, required_rejects
+from scourkit.plans.catalog import (
+    CATALOG_NULL_POLICY_SQL,
+    CATALOG_REQUIRED_REJECTS_SQL,
+    apply_null_policy,
+    required_rejects,
+)
 from scourkit.sources.tables import SHOE_SCHEMA
 from scourkit.streaming.common import run_to_end, stream_dirs, stream_table, write_batch
 
@@ -50,9 +55,13 @@ def stream_catalog_null_policy(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def catalog_stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The listings the catalogue stream quarantined so far."""
-    out, _ = stream_dirs(spark, "stream_catalog_null_policy", tables_dir)
-    return _read_batches(spark, posixpath.join(out, "quarantine"))
+    """Run the catalogue policy stream and return the listings it
+    quarantined for a missing category or name."""
+    out, ckpt = stream_dirs(spark, "stream_catalog_null_policy", tables_dir)
+    run_to_end(start_catalog_policy(stream_table(spark, tables_dir, "shoe_listings"), out, ckpt))
+    return _read_batches(spark, posixpath.join(out, "quarantine")).select(
+        "listing_id", "item_category", "item_name", "missing"
+    )
 
 
 # ---------------------------------------------------------------- fleet mean
@@ -157,6 +166,8 @@ def stream_season_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STREAM_CATALOG_NULL_POLICY_SQL = CATALOG_NULL_POLICY_SQL
 
+CATALOG_STREAM_QUARANTINE_SQL = CATALOG_REQUIRED_REJECTS_SQL
+
 STREAM_FLEET_MEAN_MILEAGE_SQL = """
 WITH v AS (SELECT * FROM vehicles QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1)
 SELECT count(*)::BIGINT AS vehicles, count(*) FILTER (WHERE mileage IS NULL)::BIGINT AS null_mileage,
