@@ -50,3 +50,15 @@ def test_building_reports_starts_no_spark_job(spark, data_root):
         assert list(tracker.getJobIdsForGroup("build-only")) == []
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_job_catalogue_and_runner(spark, data_root, scratch):
+    from scourkit.__main__ import main
+    from scourkit.jobs import all_jobs
+
+    jobs = all_jobs()
+    for name in ("postings_report_fold", "season_top_words", "fleet_enrichment", "cohort_income",
+                 "catalog_null_policy", "postings_stream_upsert", "word_counts_merge"):
+        assert name in jobs
+    assert main(["run", "leader_company", "--tables", f"{data_root}/sf0.01", "--out", f"{scratch}/lead"]) == 0
+    assert spark.read.parquet(f"{scratch}/lead").columns == ["Company", "reviews_sum"]
