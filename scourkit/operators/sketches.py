@@ -14,6 +14,7 @@ and partition cross the network, whatever the vocabulary size.
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections import Counter
 
@@ -30,7 +31,9 @@ def _summarise(group_col: str, item_col: str, m: int):
             for key, sub in pdf.groupby(group_col, dropna=False):
                 counts.setdefault(key, Counter()).update(sub[item_col].value_counts().to_dict())
         for key, counter in counts.items():
-            common = counter.most_common(m + 1)
+            # Ties at the cut go to the smaller item, so a retried task
+            # keeps the same items whatever order its rows arrive in.
+            common = heapq.nsmallest(m + 1, counter.items(), key=lambda kv: (-kv[1], kv[0]))
             bound = common[m][1] if len(common) > m else 0
             kept = common[:m]
             yield pd.DataFrame(
