@@ -7,14 +7,13 @@ own groups and get no code. NULL is a group of its own in every grouping.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scourkit.functions.codes import GENDER_CODES, gender_code, round_half_up
 from scourkit.operators.ranking import rank_within_groups, sort_ascending
 from scourkit.operators.relational import conform_schema, filter_range, shift_column
-from scourkit.session import output_dir
+from scourkit.session import ensure_checkpointing, output_dir
 from scourkit.sources.files import read_parquet, write_parquet
 from scourkit.sources.tables import SHOPPER_SCHEMA, read_table
 
@@ -112,10 +111,12 @@ def kmeans_segments(points: DataFrame, k: int = 5, max_rounds: int = 100) -> Dat
     """
     spark = points.sparkSession
     pts = points.select("customer_id", F.col("income").cast("double"), F.col("score").cast("double"))
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    # The rounds reread the points many times: keep them in the checkpoint
+    # folder rather than recomputing them or pinning them in memory.
+    ensure_checkpointing(spark)
+    pts = pts.checkpoint(eager=True)
     n = pts.count()
     if n == 0:
-        pts.unpersist()
         return spark.createDataFrame([], "customer_id bigint, segment int, centre_income double, centre_score double")
     positions = [int((j + 0.5) * n / k) for j in range(k)]
     # Rank ascending by (income, score, customer_id): encode it as one sortable key.
