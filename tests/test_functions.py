@@ -1,4 +1,6 @@
-"""Column expressions on small hand-made rows, odd values included."""
+"""Column expressions on small hand-made rows, odd values included.
+
+All names, titles and texts below are made up for the tests."""
 
 from __future__ import annotations
 
