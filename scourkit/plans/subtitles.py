@@ -327,19 +327,25 @@ def merge_subtitle_batch(spark: SparkSession, batch: DataFrame, target: str) ->
     return merge_batch(spark, line_word_facts(batch), target, ["line_id"], counts_from_facts, add_counts)
 
 
-def word_counts_merge(spark: SparkSession, tables_dir: str, target: str | None = None, batch_by: str = "episode") -> DataFrame:
-    """Merge the corpus into the word-count target one delivery at a time
-    (default: one episode number per delivery) and return the counts."""
-    path = target or output_dir(spark, "word_counts_merge", tables_dir)
-    lines = _lines(spark, tables_dir, ["line_id", "season", "episode", "text"])
-    keys = [r[0] for r in lines.select(batch_by).distinct().orderBy(batch_by).collect()]
+def merge_deliveries(spark: SparkSession, deliveries: list[DataFrame], target: str) -> DataFrame:
+    """Merge deliveries of subtitle lines one after another, in the given
+    order, and return the counts after the last one."""
     result = None
-    for key in keys:
-        batch = lines.where(F.col(batch_by).eqNullSafe(key)).select("line_id", "season", "text")
-        result = merge_subtitle_batch(spark, batch, path)
+    for batch in deliveries:
+        result = merge_subtitle_batch(spark, batch.select("line_id", "season", "text"), target)
     if result is None:
-        result = merge_subtitle_batch(spark, lines.select("line_id", "season", "text"), path)
-    return result.select("season", "word", "count", "lines")
+        raise ValueError("merge_deliveries needs at least one delivery")
+    return result
+
+
+def word_counts_merge(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the delivered subtitle lines into the persistent word-count
+    table and return it. Lines merged by earlier runs add nothing, so
+    running the job again, or after a partial delivery, leaves exact
+    counts."""
+    path = target or output_dir(spark, "word_counts_merge", tables_dir)
+    lines = _lines(spark, tables_dir, ["line_id", "season", "text"])
+    return merge_subtitle_batch(spark, lines, path).select("season", "word", "count", "lines")
 
 
 # ---------------------------------------------------------------- expected results as SQL

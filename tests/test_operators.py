@@ -153,3 +153,16 @@ def test_merge_recovers_pending_facts(spark, scratch):
     facts.where("k >= 4 and k < 7").withColumn("_merge", F.lit(1)).write.mode("append").parquet(f"{target}/facts")
     got = merge_batch(spark, facts.where("k >= 7"), target, ["k"], summarise, reaggregate)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in summarise(facts).collect())
+
+
+def test_subtitle_deliveries_in_any_order(spark, data_root, scratch):
+    from scourkit.plans import subtitles
+
+    lines = spark.read.parquet(f"{data_root}/sf0.01/subtitle_lines.parquet")
+    want = sorted(tuple(r) for r in subtitles.word_counts_with_lines(lines).select("season", "word", "count", "lines").collect())
+    by_episode = [lines.where(F.col("episode") == e) for e in (3, 1, 2)] + [lines.where(~F.col("episode").isin(1, 2, 3))]
+    got = subtitles.merge_deliveries(spark, by_episode, f"{scratch}/a")
+    assert sorted(tuple(r) for r in got.select("season", "word", "count", "lines").collect()) == want
+    # Redelivering a whole season afterwards changes nothing.
+    again = subtitles.merge_deliveries(spark, [lines.where("season = 2")], f"{scratch}/a")
+    assert sorted(tuple(r) for r in again.select("season", "word", "count", "lines").collect()) == want
