@@ -23,16 +23,21 @@ from scourkit.operators.ranking import rank_within_groups, top_k, top_k_per_grou
 from scourkit.operators.relational import join_on_rank
 from scourkit.session import output_dir
 from scourkit.sources.files import read_json, write_json
-from scourkit.sources.tables import read_table, spread
+from scourkit.sources.tables import read_table
 
 # ---------------------------------------------------------------- building blocks
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each ``line_id`` once, NULL text skipped. Redelivered lines are
-    identical copies, so ``distinct`` over the selected columns is exact and
-    plans as a hash aggregate instead of a sort."""
-    return lines.where(F.col("text").isNotNull()).distinct()
+    """Each ``line_id`` once, NULL text skipped.
+
+    Redelivered lines are identical copies, so ``distinct`` is exact and
+    plans as a hash aggregate. The lines are hash-partitioned on ``line_id``
+    first: that one shuffle serves the de-duplication and every later
+    per-line step (counting a word within its line), which then needs no
+    shuffle of the exploded tokens.
+    """
+    return lines.where(F.col("text").isNotNull()).repartition("line_id").distinct()
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
@@ -81,10 +86,7 @@ def compare_top_words(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    """Subtitle lines hash-partitioned on ``line_id`` when the source has
-    few splits; that partitioning also serves the de-duplication, which
-    then needs no shuffle of its own."""
-    return spread(read_table(spark, tables_dir, "subtitle_lines", columns), "line_id")
+    return read_table(spark, tables_dir, "subtitle_lines", columns)
 
 
 # ---------------------------------------------------------------- jobs
@@ -227,7 +229,7 @@ def subtitle_line_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept tokens and distinct words."""
     raw = _lines(spark, tables_dir, ["line_id", "season", "text"])
     rows = raw.groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
-    lines = raw.distinct()
+    lines = raw.repartition("line_id").distinct()
     text = F.col("text")
     per_line = lines.groupBy("season").agg(
         F.count(F.lit(1)).alias("lines"),
