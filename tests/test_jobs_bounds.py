@@ -13,9 +13,9 @@ from scourkit.functions.text import fold_text
 from scourkit.plans import postings, shoppers, subtitles, vehicles
 
 
-@pytest.fixture(scope="module")
-def tables(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 def test_approx_distinct_companies(spark, tables):
