@@ -10,13 +10,14 @@ Plan shape of the report, per profile:
 
 1. scan the four text columns (the rest are pruned), drop rows with a NULL
    among them, clean, parse the count -- one narrow stage;
-2. remove duplicate (title, company, location, count) rows -- one shuffle,
-   shared by both dimensions;
-3. per dimension, totals per (value, location) with map-side partial sums,
-   rolled up to per-value totals; a hot company costs one partial row per
-   partition;
-4. the leader is a take-ordered of one row, broadcast into a semi-join, and
-   its max and min locations come from one aggregate.
+2. remove duplicate (title, company, location, count) rows -- one shuffle;
+3. stack the dimensions (company, job title) so that one aggregation gives
+   the totals per (dimension, value, location), with map-side partial sums;
+   a hot company costs one partial row per partition;
+4. roll those up to per-value totals and keep each dimension's leader with
+   a window whose group limit runs before the shuffle;
+5. a semi-join with the leaders (one row per dimension, broadcast) keeps
+   their locations, and one aggregate finds the max and min location.
 
 Job functions take ``(spark, tables_dir)`` and return a lazy DataFrame;
 jobs that must leave a table write it under the session's shared folder.
