@@ -1,0 +1,2 @@
+"""Table operators: relational steps, NULL policies, ranking, sampling,
+sketches, merges and models. Each takes and returns DataFrames."""
