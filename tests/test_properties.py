@@ -62,3 +62,44 @@ def test_job_catalogue_and_runner(spark, data_root, scratch):
         assert name in jobs
     assert main(["run", "leader_company", "--tables", f"{data_root}/sf0.01", "--out", f"{scratch}/lead"]) == 0
     assert spark.read.parquet(f"{scratch}/lead").columns == ["Company", "reviews_sum"]
+
+
+MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+
+def _expected_date(text):
+    """Plain-Python statement of the date rule, for comparison."""
+    import calendar
+    import datetime as dt
+    import re
+
+    for pattern, named in ((r"(\d{4})-(\d{2})-(\d{2})", False), (r"(\d{4}) (\d{2}) (\d{2})", False),
+                           (r"(\d{4}) ([A-Za-z]{3}) (\d{2})", True)):
+        m = re.fullmatch(pattern, text)
+        if not m:
+            continue
+        year, day = int(m.group(1)), int(m.group(3))
+        month = MONTHS.index(m.group(2).lower()) + 1 if named and m.group(2).lower() in MONTHS else (
+            None if named else int(m.group(2)))
+        if not year or month is None or not 1 <= month <= 12 or not 1 <= day <= 31:
+            return None
+        return dt.date(year, month, min(day, calendar.monthrange(year, month)[1]))
+    return None
+
+
+DATE_TEXT = st.builds(
+    lambda y, m, d, sep, named, case: (
+        f"{y:04d}{sep}{(MONTHS[(m - 1) % 12].upper() if case else MONTHS[(m - 1) % 12].title()) if named else f'{m:02d}'}{sep}{d:02d}"
+    ),
+    st.integers(1990, 2030), st.integers(0, 13), st.integers(0, 33),
+    st.sampled_from(["-", " ", "/"]), st.booleans(), st.booleans(),
+)
+
+
+@SETTINGS
+@given(st.lists(DATE_TEXT | st.text(alphabet="0123456789- ", max_size=12), min_size=1, max_size=40))
+def test_dates_match_plain_python(spark, values):
+    from scourkit.functions.dates import parse_date
+
+    got = _apply(spark, values, parse_date)
+    assert got == [_expected_date(v) for v in values]
