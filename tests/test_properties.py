@@ -103,3 +103,45 @@ def test_dates_match_plain_python(spark, values):
 
     got = _apply(spark, values, parse_date)
     assert got == [_expected_date(v) for v in values]
+
+
+def _expected_count(text, zero_when_no_digits):
+    import re
+
+    if text is None:
+        return None
+    digits = re.sub(r"[,. ]", "", re.match(r"[0-9,. ]*", text).group(0))
+    if digits == "":
+        return 0 if zero_when_no_digits else None
+    value = int(digits)
+    return value if value <= 2147483647 else None
+
+
+def _expected_tokens(text):
+    import re
+
+    if text is None:
+        return None
+    pieces = [p.lower() for p in re.split(r"[^A-Za-z0-9_]+", text)]
+    return [p for p in pieces if p and not (p.isascii() and p.isdigit() and int(p) <= 2147483647)]
+
+
+COUNT_TEXT = st.text(alphabet=st.sampled_from(list("0123456789,. kKrevi()\n")), max_size=16)
+TOKEN_TEXT = st.text(alphabet=st.sampled_from(list("aZ_09 ,.'<>éİß\n-")), max_size=20)
+
+
+@SETTINGS
+@given(st.lists(COUNT_TEXT, min_size=1, max_size=40))
+def test_counts_match_plain_python(spark, values):
+    from scourkit.functions.counts import count_or_null, count_or_zero
+
+    assert _apply(spark, values, count_or_null) == [_expected_count(v, False) for v in values]
+    assert _apply(spark, values, count_or_zero) == [_expected_count(v, True) for v in values]
+
+
+@SETTINGS
+@given(st.lists(TOKEN_TEXT, min_size=1, max_size=40))
+def test_tokens_match_plain_python(spark, values):
+    from scourkit.functions.tokens import kept_tokens
+
+    assert _apply(spark, values, kept_tokens) == [_expected_tokens(v) for v in values]
