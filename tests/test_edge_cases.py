@@ -63,3 +63,36 @@ def test_word_ranks_tie_to_smaller_word(spark):
     assert sorted(tuple(r) for r in counts.collect()) == [(1, "a", 1), (1, "b", 1), (1, "c", 1)]
     top = subtitles.top_words(counts.where(F.col("season") == 1))
     assert [(r["word"], r["id"]) for r in top.orderBy("id").collect()] == [("a", 0), ("b", 1), ("c", 2)]
+
+
+def test_output_folders_are_keyed_by_input(spark):
+    from scourkit.session import checkpoint_root, output_dir
+
+    a = output_dir(spark, "cohort_income", "/data/a")
+    b = output_dir(spark, "cohort_income", "/data/b")
+    assert a != b and a.startswith(checkpoint_root(spark))
+    assert output_dir(spark, "cohort_income", "/data/a") == a
+
+
+def test_vehicle_schema_check_names_the_bad_column(spark, scratch):
+    import pytest
+
+    from scourkit.plans.vehicles import vehicles_schema_check
+
+    # Made-up register exports: one lacks a category, one has text prices.
+    no_category = spark.createDataFrame(
+        [(1, 100, "zenor", 10.0, "red", "2020-01-01")],
+        "ID long, Price int, brand string, mileage double, color string, date_of_purchase string",
+    )
+    no_category.write.parquet(f"{scratch}/a/vehicles.parquet")
+    with pytest.raises(ValueError, match="category"):
+        vehicles_schema_check(spark, f"{scratch}/a")
+    text_price = no_category.withColumn("Price", F.col("Price").cast("string")).withColumn("category", F.lit("suv"))
+    text_price.write.parquet(f"{scratch}/b/vehicles.parquet")
+    with pytest.raises(TypeError, match="price"):
+        vehicles_schema_check(spark, f"{scratch}/b")
+    widened = no_category.withColumn("ID", F.col("ID").cast("int")).withColumn("category", F.lit("suv"))
+    widened.write.parquet(f"{scratch}/c/vehicles.parquet")
+    ok = vehicles_schema_check(spark, f"{scratch}/c")
+    assert [f.name for f in ok.schema.fields][:4] == ["id", "price", "brand", "category"]
+    assert dict(ok.dtypes)["id"] == "bigint"
