@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scourkit.functions.text import ColumnOrName, _col
 
-PRICE_PATTERN = r"^([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(\.[0-9]+)? *([A-Z]{3})$"
+PRICE_PATTERN = r"^([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(\.[0-9]+)? *([A-Z]{3})\z"
 
 
 def price_value(c: ColumnOrName) -> Column:

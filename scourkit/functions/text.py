@@ -82,4 +82,4 @@ def clean_columns(df: DataFrame, columns: list[str], profile: str) -> DataFrame:
 def is_blank(c: ColumnOrName) -> Column:
     """True for non-NULL text made only of characters up to U+0020, empty
     text included; NULL for NULL."""
-    return _col(c).rlike(r"^[\x00-\x20]*$")
+    return _col(c).rlike(r"^[\x00-\x20]*\z")

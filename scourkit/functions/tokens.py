@@ -25,7 +25,7 @@ def split_words(c: ColumnOrName) -> Column:
 
 def is_kept_token(w: Column) -> Column:
     """True for a non-empty piece that is not an integer-valued digit run."""
-    integer_like = w.rlike(r"^[0-9]+$") & w.try_cast("int").isNotNull()
+    integer_like = w.rlike(r"^[0-9]+\z") & w.try_cast("int").isNotNull()
     return (w != "") & ~integer_like
 
 

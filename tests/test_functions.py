@@ -104,3 +104,12 @@ def test_prices(spark):
 def test_gender_codes(spark):
     values = ["Male", "Female", "male", " Male", "Female ", "Other", "", None]
     assert one_col(spark, values, gender_code) == [1, 0, None, None, None, None, None, None]
+
+
+def test_whole_text_patterns_reject_a_trailing_line_break(spark):
+    from scourkit.functions.text import is_blank
+
+    assert one_col(spark, ["10SAR\n", "10SAR"], price_value) == [None, 10.0]
+    assert one_col(spark, ["2020-01-01\n", "2020 Jan 01\n"], parse_date) == [None, None]
+    # U+2028 is a line separator, not a control character: not blank.
+    assert one_col(spark, [" \u2028", " \n", ""], is_blank) == [False, True, True]
