@@ -94,3 +94,19 @@ class WordTable:
 
     def __getitem__(self, words: Iterable[str]) -> np.ndarray:
         return self.rows[list(map(self.place.__getitem__, words))]
+
+
+#: Groups that hold more than this share of all rows go to every task; there
+#: are fewer than 1 / HEAVY of them.
+HEAVY = 1 / 2000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Join each row with the row of its group; ``size`` is the column of
+    ``groups`` with the number of rows of ``rows`` in it, ``total`` their sum.
+
+    Rows of the few large groups stay where they are and only those groups'
+    rows are sent around, so no task receives all of a large group."""
+    large = F.broadcast(groups.where(F.col(size) > total * HEAVY))
+    rest = rows.join(large.select(key), key, "left_anti").join(groups.where(F.col(size) <= total * HEAVY), key)
+    return rows.join(large, key).unionByName(rest)

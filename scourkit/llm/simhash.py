@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from scourkit.llm.common import free_name, text_bytes
+from scourkit.llm.common import free_name, join_groups, text_bytes
 from scourkit.llm.components import connected_components
 
 #: Fingerprints compared on the driver to see how bits vary together.
@@ -181,12 +181,12 @@ def group_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     directly or through others. Nulls in ``key`` are never the smallest
     unless a component has nothing else."""
     prints = documents.select(F.col(key).alias("id"), fingerprint(F.col(text), shingle).alias("f")).checkpoint()
-    nodes = prints.groupBy("f").agg(F.min("id").alias("least")).checkpoint()
+    nodes = prints.groupBy("f").agg(F.min("id").alias("least"), F.count("*").alias("rows")).checkpoint()
     roots = connected_components(links(nodes.select("f"), distance)).withColumnRenamed("node", "f")
     grouped = nodes.join(roots, "f").groupBy("root").agg(F.min("least").alias("linked"))
     linked = roots.join(grouped, "root").select("f", "linked")
-    components = nodes.join(linked, "f", "left").select("f", F.coalesce("linked", "least").alias("component_id"))
-    return prints.join(components, "f").select(
+    components = nodes.join(linked, "f", "left").select("f", "rows", F.coalesce("linked", "least").alias("component_id"))
+    return join_groups(prints, components.checkpoint(), "f", "rows", prints.count()).select(
         F.col("id").alias(key), F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
