@@ -19,7 +19,8 @@ from __future__ import annotations
 import base64
 import unicodedata
 from collections import defaultdict
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -27,9 +28,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from scourkit.llm.common import chunks, texts
+from scourkit.llm.common import chunks, free_name, texts
 
 # Character classes. A white-space character right before a visible one is a
 # class of its own: a plain space there joins the piece that follows.
@@ -45,8 +47,9 @@ END_MARK = "\ud800"
 # white space, and a contraction with one or two letters to come.
 CLOSED, JOINED, LETTERS, NUMBERS, SYMBOLS, BLANKS, ONE_LEFT, TWO_LEFT = range(8)
 
+TOKENS = T.StructType([T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("ids", "ends")])
 BLOCK = 1 << 20
-CACHED_PIECES = 200_000
+CACHED_PIECES = 150_000
 MATRIX_WIDTH = 40
 
 
@@ -157,20 +160,23 @@ class Vocabulary:
         self.begins = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.single = np.array([self.ranks.get(bytes([b]), 0) for b in range(256)], np.int32)
-        splits = [
-            (self.ranks[t[:i]] * len(tokens) + self.ranks[t[i:]], rank)
-            for t, rank in self.ranks.items()
-            for i in range(1, len(t))
-            if t[:i] in self.ranks and t[i:] in self.ranks
-        ]
-        self.pairs, self.joined = np.array([*sorted(splits), (np.iinfo(np.int64).max, 0)], np.int64).T.copy()
         self.pieces: dict[str, tuple[int, ...]] = {END_MARK: (-1,)}
 
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted pairs of tokens that make a token, and its rank."""
+        ranks = self.ranks
+        halves = ((ranks.get(t[:i]), ranks.get(t[i:]), rank) for t, rank in ranks.items() for i in range(1, len(t)))
+        made = np.fromiter((x for a, b, rank in halves if a is not None and b is not None for x in (a * len(self.lengths) + b, rank)), np.int64)
+        order = np.argsort(made[::2])
+        return np.append(made[::2][order], np.iinfo(np.int64).max), np.append(made[1::2][order], 0)
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that two neighbours make, or the vocabulary size."""
         pair = left.astype(np.int64) * len(self.lengths) + right
-        at = np.searchsorted(self.pairs, pair)
-        return np.where(self.pairs[at] == pair, self.joined[at], len(self.lengths))
+        pairs, joined = self.pairs
+        at = np.searchsorted(pairs, pair)
+        return np.where(pairs[at] == pair, joined[at], len(self.lengths))
 
     def merge(self, pieces: list[str]) -> dict[str, tuple[int, ...]]:
         """Ids of distinct pieces. Pieces of equal length are the rows of one
@@ -264,37 +270,49 @@ def _vocabulary(rank_file: bytes) -> Vocabulary:
     return Vocabulary(rank_file)
 
 
-def encode(spark: SparkSession, text: Column, rank_file: str) -> Column:
-    """Column expression: struct of ``ids`` and ``ends``, the tokens of a text
-    and the byte offset in its UTF-8 form where each one ends.
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values, pa.int32()))
+
+
+def tokenize(documents: DataFrame, rank_file: str, text: str = "text", out: str = "tokens", restored: str | None = None) -> DataFrame:
+    """``documents`` with a column ``out``: a struct of ``ids`` and ``ends``,
+    the tokens of a text and the byte offset in its UTF-8 form where each
+    one ends. ``restored`` names a column for the bytes that the tokens
+    decode to, for checks of the round trip.
 
     ``rank_file`` is read here, once, and sent to the tasks (under 1 MB for a
-    vocabulary of 50,000)."""
+    vocabulary of 50,000). A task holds the output of about a million
+    characters at a time."""
     with open(rank_file, "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+        ranks = documents.sparkSession.sparkContext.broadcast(file.read())
+    kept = documents.withColumn(out, F.lit(None)).drop(out, *([restored] if restored else []))
+    source = free_name(documents, "source_text")
 
-    @arrow_udf("ids array<int>, ends array<int>")
-    def tokens(column: pa.Array) -> pa.Array:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(ranks.value)
-        ids, ends, sizes = [], [], []
-        for part in chunks(texts(column), BLOCK):
-            found, counts = vocabulary.encode(part)
-            reach = np.cumsum(vocabulary.lengths[found])
-            firsts = np.cumsum(counts) - counts
-            base = np.append(0, reach)[firsts]
-            ids.append(found)
-            ends.append((reach - np.repeat(base, counts)).astype(np.int32))
-            sizes.append(counts)
-        offsets = np.append(0, np.cumsum(np.concatenate(sizes))) if sizes else np.zeros(1)
-        offsets = pa.array(offsets.astype(np.int32))
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int32), *x]))) for x in (ids, ends)]
-        return pa.StructArray.from_arrays(lists, ["ids", "ends"])
-
-    return tokens(text)
+        for batch in batches:
+            at = 0
+            for part in chunks(texts(batch.column(batch.num_columns - 1)), BLOCK):
+                ids, counts = vocabulary.encode(part)
+                reach = np.append(0, np.cumsum(vocabulary.lengths[ids]))
+                stops = np.cumsum(counts)
+                ends = reach[1:] - np.repeat(reach[stops - counts], counts)
+                columns = [c.slice(at, len(part)) for c in batch.columns[:-1]]
+                columns.append(pa.StructArray.from_arrays([_lists(ids, counts), _lists(ends, counts)], ["ids", "ends"]))
+                if restored:
+                    columns.append(pa.array([vocabulary.decode(ids[b - n : b], ends[b - n : b]) for b, n in zip(stops.tolist(), counts.tolist())], pa.binary()))
+                at += len(part)
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = T.StructType([*kept.schema.fields, T.StructField(out, TOKENS)])
+    if restored:
+        schema = schema.add(restored, T.BinaryType())
+    names = schema.names
+    return documents.withColumn(source, F.col(text)).select(*kept.columns, source).mapInArrow(encoded, schema)
 
 
 def decode(spark: SparkSession, tokens: Column, rank_file: str) -> Column:
-    """Column expression: the UTF-8 bytes of a struct that :func:`encode`
+    """Column expression: the UTF-8 bytes of a struct that :func:`tokenize`
     made; null for a null struct."""
     with open(rank_file, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
@@ -308,8 +326,3 @@ def decode(spark: SparkSession, tokens: Column, rank_file: str) -> Column:
         )
 
     return decoded(tokens["ids"], tokens["ends"])
-
-
-def tokenize(documents: DataFrame, rank_file: str, text: str = "text", out: str = "tokens") -> DataFrame:
-    """``documents`` with the tokens of column ``text`` in column ``out``."""
-    return documents.withColumn(out, encode(documents.sparkSession, F.col(text), rank_file))

@@ -37,10 +37,9 @@ def _fold(key: str, folds: int) -> Column:
 
 def token_digests(spark: SparkSession, tables_dir: str, ranks: str | None = None) -> DataFrame:
     """Encode every document and decode it again; digests of both."""
-    ranks = ranks or rank_file()
-    encoded = bpe.tokenize(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), ranks).drop("text")
-    decoded = encoded.withColumn("decoded", bpe.decode(spark, F.col("tokens"), ranks))
-    return decoded.select(
+    documents = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    encoded = bpe.tokenize(documents, ranks or rank_file(), restored="decoded")
+    return encoded.select(
         "doc_id",
         F.size("tokens.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
