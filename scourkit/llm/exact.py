@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from scourkit.llm.common import SPACES, free_name
+from scourkit.llm.common import SPACES, free_name, join_groups
 from scourkit.session import ensure_checkpointing
 
 #: Largest filter, in cells of one bit: 32 MB sent to each executor.
@@ -98,11 +98,11 @@ def label_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "tex
     ensure_checkpointing(documents.sparkSession)
     rows = documents.select(F.col(key).alias("id"), text_digest(F.col(text)).alias("sha"), F.monotonically_increasing_id().alias("row")).checkpoint()
     marked = rows.withColumn("again", may_repeat(rows, "sha"))
-    again = marked.where("again").drop("again")
+    again = marked.where("again").drop("again").checkpoint()
     groups = again.groupBy("sha").agg(
         F.min("id").alias("keep_id"), F.count("*").alias("group_size"), F.coalesce(F.min_by("row", "id"), F.min("row")).alias("keep_row")
-    )
-    compared = again.join(groups, "sha").select("id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "sha")
+    ).checkpoint()
+    compared = join_groups(again, groups, "sha", "group_size", again.count()).select("id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "sha")
     single = marked.where("not again").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "sha")
     return single.union(compared).toDF(key, "keep_id", "group_size", "kept", "text_sha256")
 
