@@ -1,16 +1,15 @@
 """Shared pieces of the streaming jobs: sources, event time, keyed sinks.
 
-Sources are Spark's file stream over a folder. A source table may live in a
-folder of several tables, so the stream selects its files with
-``pathGlobFilter``; new files dropped into the folder arrive as new
-micro-batches.
+Sources are Spark's file stream. A source table is one Parquet file, several
+files named after the table, or a folder of part files; new files arrive as
+new micro-batches.
 
 Keyed results are kept current with *merge on read*: each micro-batch writes
 the rows it changed into its own sub-folder ``batch=<id>`` (rewriting that
 sub-folder if the batch is replayed after a failure, so replays are
 idempotent), and readers take the row of the latest batch per key. Every
-``SNAPSHOT_EVERY`` batches the whole current table is written as a snapshot,
-so a reader combines the newest snapshot with at most that many batches.
+``SNAPSHOT_EVERY`` batches the whole current table is written as a snapshot
+and then noted in a log, so a reader combines the newest snapshot with at most that many batches.
 Nothing rewrites the whole table on every batch, and a crash leaves at worst
 one half-written folder that the replay replaces.
 """
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from scourkit.session import job_dir, source_tag
+from scourkit.session import run_dir
 from scourkit.sources.tables import SCHEMAS
 
 
@@ -37,15 +36,12 @@ def stream_table(
     schema: T.StructType | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files named ``<name>.parquet`` or
+    """A stream of the Parquet files, or folders of part files, named
     ``<name>*.parquet`` in ``folder``."""
-    reader = (
-        spark.readStream.schema(schema or SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(schema or SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(posixpath.join(folder, f"{name}*.parquet"))
 
 
 def event_time(c: str | Column) -> Column:
@@ -58,17 +54,12 @@ def event_time(c: str | Column) -> Column:
     )
 
 
-# Version of the state and output layout of the streaming jobs; a change of
-# a job's state schema gets a new version so old checkpoints are not reused.
-STATE_LAYOUT = "v3"
-
+def stream_dirs(spark: SparkSession, job: str, state: str | None = None) -> tuple[str, str]:
+    """(output folder, checkpoint folder) of a streaming job.
 
-def stream_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """(output folder, checkpoint folder) of one job over one source folder.
-
-    Both are stable, so running the job again resumes from its checkpoint.
-    """
-    base = job_dir(spark, "streams", STATE_LAYOUT, job, source_tag(source))
+    Both are in ``state``, so that running the job again with the same folder
+    resumes where it stopped. Without one the job starts afresh."""
+    base = state or run_dir(spark, "streams", job)
     return posixpath.join(base, "out"), posixpath.join(base, "checkpoint")
 
 
@@ -88,14 +79,12 @@ def _snapshots(path: str) -> str:
 
 
 def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
+    """The newest snapshot that its log says is complete."""
     try:
-        snaps = spark.read.parquet(_snapshots(path))
+        last = spark.read.parquet(posixpath.join(_snapshots(path), "log")).agg(F.max("upto")).first()[0]
     except AnalysisException:
         return -1, None
-    last = snaps.agg(F.max("upto")).first()[0]
-    if last is None:
-        return -1, None
-    return int(last), snaps.where(F.col("upto") == last).drop("upto")
+    return last, spark.read.parquet(posixpath.join(_snapshots(path), f"upto={last}"))
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
@@ -119,6 +108,8 @@ def write_keyed_batch(df: DataFrame, path: str, batch_id: int, keys: Sequence[st
         current = read_latest(spark, path, keys)
         target = posixpath.join(_snapshots(path), f"upto={batch_id}")
         current.write.mode("overwrite").parquet(target)
+        done = spark.range(1).select(F.lit(batch_id).cast("long").alias("upto"))
+        done.write.mode("append").parquet(posixpath.join(_snapshots(path), "log"))
 
 
 def run_to_end(query: StreamingQuery) -> None:

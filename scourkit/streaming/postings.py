@@ -1,11 +1,10 @@
 """Postings kept current while scrape records arrive as a stream.
 
 Redelivered records are identical copies under the same ``posting_id``. They
-are dropped with streaming de-duplication keyed by (posting_id, event time)
-under a watermark, so the de-duplication state only holds the recent
-``lateness`` window instead of every id ever seen. Records may arrive up to
-about ten days after later-stamped ones, hence the default allowance of
-eleven days.
+are dropped by streaming de-duplication, which remembers every id, so a
+record counts however late it comes; large tables need the RocksDB state
+store. Only the daily counts, which must declare days final, use a watermark:
+there a record more than ``LATENESS`` behind the newest one is too late.
 """
 
 from __future__ import annotations
@@ -30,23 +29,23 @@ LATENESS = "11 days"
 POSTING_COLUMNS = ["posting_id", "JobTitle", "Company", "Location", "CompanyReviews", "Link", "scraped_at"]
 
 
-def distinct_records(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Each scrape record once, with its event time in ``_event``."""
-    return (
-        stream.withColumn("_event", event_time("scraped_at"))
-        .withWatermark("_event", lateness)
-        .dropDuplicates(["posting_id", "_event"])
-    )
+def distinct_records(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Each scrape record once, with its event time in ``_event``; with
+    ``lateness``, ids are forgotten and records refused after that long."""
+    timed = stream.withColumn("_event", event_time("scraped_at"))
+    if lateness:
+        timed = timed.withWatermark("_event", lateness)
+    return timed.dropDuplicates(["posting_id", "_event"])
 
 
 # ---------------------------------------------------------------- de-duplicated feed
 
 
-def start_dedup(stream: DataFrame, out: str, checkpoint: str, lateness: str = LATENESS, available_now: bool = True) -> StreamingQuery:
+def start_dedup(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each distinct record once to a Parquet folder (the file sink's
     log makes the append exactly-once across restarts)."""
     w = (
-        distinct_records(stream, lateness)
+        distinct_records(stream)
         .select(*POSTING_COLUMNS)
         .writeStream.format("parquet")
         .option("path", out)
@@ -56,9 +55,9 @@ def start_dedup(stream: DataFrame, out: str, checkpoint: str, lateness: str = LA
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def postings_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def postings_stream_dedup(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Run the de-duplicating stream over ``postings`` and return its output."""
-    out, ckpt = stream_dirs(spark, "postings_stream_dedup", tables_dir)
+    out, ckpt = stream_dirs(spark, "postings_stream_dedup", state)
     run_to_end(start_dedup(stream_table(spark, tables_dir, "postings"), out, ckpt))
     return spark.read.parquet(out)
 
@@ -106,9 +105,9 @@ def open_daily_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
     return _day_rows(state.select(F.col("key._day").alias("_day"), F.col("value")[value].alias("postings")))
 
 
-def postings_daily_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def postings_daily_counts_stream(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Final days appended by the stream, plus the days still open."""
-    out, ckpt = stream_dirs(spark, "postings_daily_counts_stream", tables_dir)
+    out, ckpt = stream_dirs(spark, "postings_daily_counts_stream", state)
     run_to_end(start_daily_counts(stream_table(spark, tables_dir, "postings"), out, ckpt))
     return spark.read.parquet(out).unionByName(open_daily_counts(spark, ckpt))
 
@@ -116,20 +115,20 @@ def postings_daily_counts_stream(spark: SparkSession, tables_dir: str) -> DataFr
 # ---------------------------------------------------------------- company totals
 
 
-def company_totals(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def company_totals(stream: DataFrame) -> DataFrame:
     """Per fold-cleaned company: distinct records and their review total."""
-    rec = distinct_records(stream, lateness).where(F.col("Company").isNotNull())
+    rec = distinct_records(stream).where(F.col("Company").isNotNull())
     return rec.groupBy(fold_text("Company").alias("Company")).agg(
         F.count(F.lit(1)).alias("postings"),
         F.sum(count_or_null(fold_text("CompanyReviews")).cast("bigint")).alias("reviews_sum"),
     )
 
 
-def start_company_totals(stream: DataFrame, out: str, checkpoint: str, lateness: str = LATENESS, available_now: bool = True) -> StreamingQuery:
+def start_company_totals(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Write each micro-batch's changed company totals as a new batch of a
     merge-on-read table keyed by company."""
     w = (
-        company_totals(stream, lateness)
+        company_totals(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: write_keyed_batch(df, out, batch_id, ["Company"]))
@@ -137,9 +136,9 @@ def start_company_totals(stream: DataFrame, out: str, checkpoint: str, lateness:
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def postings_stream_company_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def postings_stream_company_totals(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Run the company-totals stream and return the current totals."""
-    out, ckpt = stream_dirs(spark, "postings_stream_company_totals", tables_dir)
+    out, ckpt = stream_dirs(spark, "postings_stream_company_totals", state)
     run_to_end(start_company_totals(stream_table(spark, tables_dir, "postings"), out, ckpt))
     return read_latest(spark, out, ["Company"]).select("Company", "postings", "reviews_sum")
 
@@ -147,12 +146,12 @@ def postings_stream_company_totals(spark: SparkSession, tables_dir: str) -> Data
 # ---------------------------------------------------------------- latest per link
 
 
-def start_link_upsert(stream: DataFrame, out: str, checkpoint: str, lateness: str = LATENESS, available_now: bool = True) -> StreamingQuery:
+def start_link_upsert(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the latest-per-link table current: the aggregation state holds
     each key's latest record, so a late or redelivered record cannot
     replace a newer one or raise the count; changed keys are upserted."""
     w = (
-        latest_per_link(distinct_records(stream, lateness))
+        latest_per_link(distinct_records(stream))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: write_keyed_batch(df, out, batch_id, ["link_key"]))
@@ -160,9 +159,9 @@ def start_link_upsert(stream: DataFrame, out: str, checkpoint: str, lateness: st
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def postings_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def postings_stream_upsert(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Run the upsert stream and return the current latest-per-link table."""
-    out, ckpt = stream_dirs(spark, "postings_stream_upsert", tables_dir)
+    out, ckpt = stream_dirs(spark, "postings_stream_upsert", state)
     run_to_end(start_link_upsert(stream_table(spark, tables_dir, "postings"), out, ckpt))
     return read_latest(spark, out, ["link_key"])
 

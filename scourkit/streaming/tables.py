@@ -46,18 +46,18 @@ def _read_batches(spark: SparkSession, path: str) -> DataFrame:
     return df.drop("batch")
 
 
-def stream_catalog_null_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_catalog_null_policy(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Run the catalogue policy stream and return the cleaned listings."""
-    out, ckpt = stream_dirs(spark, "stream_catalog_null_policy", tables_dir)
+    out, ckpt = stream_dirs(spark, "stream_catalog_null_policy", state)
     run_to_end(start_catalog_policy(stream_table(spark, tables_dir, "shoe_listings"), out, ckpt))
     cols = [f.name for f in SHOE_SCHEMA.fields]
     return _read_batches(spark, posixpath.join(out, "cleaned")).select(*cols)
 
 
-def catalog_stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_stream_quarantine(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Run the catalogue policy stream and return the listings it
     quarantined for a missing category or name."""
-    out, ckpt = stream_dirs(spark, "stream_catalog_null_policy", tables_dir)
+    out, ckpt = stream_dirs(spark, "stream_catalog_null_policy", state)
     run_to_end(start_catalog_policy(stream_table(spark, tables_dir, "shoe_listings"), out, ckpt))
     return _read_batches(spark, posixpath.join(out, "quarantine")).select(
         "listing_id", "item_category", "item_name", "missing"
@@ -96,9 +96,9 @@ def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
     return df.join(last, "batch").drop("batch")
 
 
-def stream_fleet_mean_mileage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_fleet_mean_mileage(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Run the fleet-mean stream over ``vehicles`` and return its row."""
-    out, ckpt = stream_dirs(spark, "stream_fleet_mean_mileage", tables_dir)
+    out, ckpt = stream_dirs(spark, "stream_fleet_mean_mileage", state)
     run_to_end(start_fleet_mean(stream_table(spark, tables_dir, "vehicles"), out, ckpt))
     return _latest_batch(spark, out).where(F.col("vehicles") > 0)
 
@@ -152,10 +152,10 @@ def start_season_top_words(stream: DataFrame, out: str, checkpoint: str, k: int
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def stream_season_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_season_top_words(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Run the ranking stream over ``subtitle_lines`` and return the latest
     published ranking."""
-    out, ckpt = stream_dirs(spark, "stream_season_top_words", tables_dir)
+    out, ckpt = stream_dirs(spark, "stream_season_top_words", state)
     run_to_end(start_season_top_words(stream_table(spark, tables_dir, "subtitle_lines"), out, ckpt))
     return _latest_batch(spark, out)
 

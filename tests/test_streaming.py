@@ -17,7 +17,7 @@ from scourkit.streaming import tables as st
 from scourkit.streaming.common import read_latest, run_to_end, stream_table
 from scourkit.sources.tables import SCHEMAS
 
-from conftest import rows_of
+from row_checks import rows_of
 
 T0 = dt.datetime(2024, 3, 1, 8, 0, 0)
 
@@ -157,3 +157,40 @@ def test_keyed_output_snapshots(spark, scratch, monkeypatch):
     got = sorted(tuple(r) for r in read_latest(spark, out, ["k"]).collect())
     assert got == [(k, 40 + k) for k in range(5)]
     assert os.path.isdir(f"{out}_snapshots/upto=4")
+
+
+def test_late_records_count_in_every_keyed_stream(spark, scratch):
+    """Two files, the second a month older than the first."""
+    december = [posting(1, "Acme", "10 reviews", "job/1", T0 + dt.timedelta(days=300)), posting(2, "Acme", "5 reviews", "job/2", T0 + dt.timedelta(days=301))]
+    january = [posting(3, "Acme", "7 reviews", "job/3", T0)]
+    run = lambda job, start: run_in_steps(spark, f"{scratch}/{job}", start, [december, january], "postings", SCHEMAS["postings"], f"{scratch}/{job}-out", f"{scratch}/{job}-state")
+    run("dedup", sp.start_dedup)
+    assert spark.read.parquet(f"{scratch}/dedup-out").count() == 3
+    run("totals", sp.start_company_totals)
+    assert [tuple(r) for r in read_latest(spark, f"{scratch}/totals-out", ["Company"]).select("Company", "postings", "reviews_sum").collect()] == [("Acme", 3, 22)]
+    run("links", sp.start_link_upsert)
+    assert read_latest(spark, f"{scratch}/links-out", ["link_key"]).count() == 3
+
+
+def test_streams_read_folders_and_current_data(spark, scratch):
+    folder = f"{scratch}/tables"
+    parts = [[vehicle(1, 100.0), vehicle(2, None)], [vehicle(3, 50.0)]]
+    for i, rows in enumerate(parts):
+        drop_file(f"{folder}/vehicles.parquet", "part", i, rows, SCHEMAS["vehicles"])
+    count = lambda **state: st.stream_fleet_mean_mileage(spark, folder, **state).first()["vehicles"]
+    assert count() == 3 and count(state=f"{scratch}/kept") == 3
+    drop_file(f"{folder}/vehicles.parquet", "part", 1, [vehicle(4, 1.0), vehicle(5, 1.0)], SCHEMAS["vehicles"])
+    assert count() == 4
+    drop_file(f"{folder}/vehicles.parquet", "part", 2, [vehicle(6, 1.0)], SCHEMAS["vehicles"])
+    assert count(state=f"{scratch}/kept") == 4
+
+
+def test_a_half_written_snapshot_is_not_read(spark, scratch):
+    from scourkit.streaming import common
+
+    out = f"{scratch}/keyed"
+    for b in range(3):
+        common.write_keyed_batch(spark.createDataFrame([(b, b)], "k long, v long"), out, b, ["k"])
+    # Made-up remains of a snapshot whose writer stopped before it was logged.
+    spark.createDataFrame([(0, 0)], "k long, v long").write.parquet(f"{out}_snapshots/upto=2")
+    assert read_latest(spark, out, ["k"]).count() == 3
