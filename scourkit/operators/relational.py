@@ -183,13 +183,17 @@ def join_on_rank(left: DataFrame, right: DataFrame, key: str = "id") -> DataFram
     return left.join(right, on=key, how="inner")
 
 
-def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform_schema(df: DataFrame, schema: T.StructType, inferred: bool = False) -> DataFrame:
     """Bind a table to a record type by name, case-insensitively.
 
     Fails, naming the column, when a required column is missing or its type
     would have to narrow or change kind. Integers may widen to larger
     integers or to double. Extra columns are dropped; the result has the
     record's column names, order and types, all nullable.
+
+    ``inferred`` is for tables whose types were guessed from the data: a
+    column without any value is guessed to be text, and may stand for one of
+    another type. It fails on reading if there is a value after all.
     """
     by_lower = {f.name.lower(): f for f in df.schema.fields}
     exprs: list[Column] = []
@@ -197,6 +201,10 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         src = by_lower.get(field.name.lower())
         if src is None:
             raise ValueError(f"column {field.name!r} is missing")
+        if inferred and isinstance(src.dataType, T.StringType) and field.dataType != src.dataType:
+            found = F.raise_error(F.lit(f"column {field.name} holds text"))
+            exprs.append(F.when(F.col(f"`{src.name}`").isNotNull(), found).cast(field.dataType).alias(field.name))
+            continue
         if not _safe_widening(src.dataType, field.dataType):
             raise TypeError(
                 f"column {field.name!r} has type {src.dataType.simpleString()}, "

@@ -3,9 +3,8 @@
 Each row gets a uniform key from a seeded hash of its values, so the same
 seed on the same input draws the same rows whatever the partitioning. Within
 each stratum the rows with the smallest keys are kept, ``round(fraction x n)``
-of them. Only rows whose key falls under twice the fraction are ranked, and
-the ranking itself is the skew-proof :func:`rank_within_groups`, so a stratum
-holding a large share of the table is not gathered into one task.
+of them. The ranking is the skew-proof :func:`rank_within_groups`, so a
+stratum holding a large share of the table is not gathered into one task.
 """
 
 from __future__ import annotations
@@ -34,10 +33,9 @@ def stratified_sample(
     cols = df.columns
     keyed = df.withColumn("_u", uniform_key(cols, seed))
     sizes = df.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n")).withColumnRenamed(stratum, "_s")
-    candidates = keyed.where(F.col("_u") < min(1.0, 2 * fraction))
     # Rank by ascending key: negate it because ranks order descending.
     ranked = rank_within_groups(
-        candidates.withColumn("_neg", -F.col("_u")).withColumn("_tie", F.to_json(F.struct(*[F.col(f"`{c}`") for c in ([tie_key] if tie_key else cols)]))),
+        keyed.withColumn("_neg", -F.col("_u")).withColumn("_tie", F.to_json(F.struct(*[F.col(f"`{c}`") for c in ([tie_key] if tie_key else cols)]))),
         [stratum], "_neg", "_tie", id_col="_r",
     )
     joined = ranked.join(sizes, F.col(stratum).eqNullSafe(F.col("_s")))

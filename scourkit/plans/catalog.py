@@ -109,7 +109,7 @@ def discount_above_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         df.select("listing_id", "item_name", p.alias("price_value"), d.alias("discount_value"))
         .where(F.col("discount_value") > F.col("price_value"))
-        .withColumn("ratio", F.col("discount_value") / F.col("price_value"))
+        .withColumn("ratio", F.try_divide("discount_value", "price_value"))
     )
 
 

@@ -282,18 +282,16 @@ WORD_COUNT_SCHEMA = T.StructType(
     ]
 )
 
-def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20, error: float = 0.001) -> DataFrame:
-    """Each season's k most frequent words from mergeable per-partition
-    summaries: every estimate is at most ``error x N`` above the true count
-    (N the season's tokens), in one pass with bounded shuffle."""
-    from scourkit.operators.sketches import frequent_items
-
+def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """Each season's k most frequent words from one bounded summary per
+    season that follows ``tracked`` words; an estimate is never too low and
+    exceeds the true count by a small share of the season's tokens."""
     lines = _lines(spark, tables_dir, ["line_id", "season", "text"])
     tokens = explode_tokens(distinct_lines(lines).select("season", "text"), text_col="text")
-    est = frequent_items(tokens, "season", "word", error)
-    return top_k_per_group(est, ["season"], "est_count", "word", k).select(
-        "season", "id", "word", "est_count"
-    )
+    # More than k, so that words with equal estimates at the end are ranked by name.
+    top = tokens.groupBy("season").agg(F.expr(f"approx_top_k(word, {5 * k}, {tracked})").alias("top"))
+    words = top.select("season", F.inline("top")).toDF("season", "word", "est_count")
+    return top_k_per_group(words, ["season"], "est_count", "word", k).select("season", "id", "word", "est_count")
 
 
 # ---------------------------------------------------------------- merging deliveries

@@ -17,6 +17,7 @@ Writers replace their target folder, so re-running a job leaves one copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -72,20 +73,13 @@ def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False)
 def read_csv_first_field(spark: SparkSession, path: str, column: str = "word") -> DataFrame:
     """Read headerless CSV and keep each line's first field as ``column``.
 
-    The text before the first comma is kept with its spaces; a line starting
-    with a comma gives NULL. Quotes are not interpreted, so a line exported
-    as JSON text is cut at its first comma like any other.
+    The text before the first comma is kept with its white space; a line
+    starting with a comma gives NULL, an empty line no row. Quotes are not
+    interpreted, so a line exported as JSON text is cut at its first comma
+    like any other.
     """
-    return (
-        spark.read.option("header", False)
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .schema(T.StructType([T.StructField(column, T.StringType())]))
-        .csv(path)
-    )
+    first = F.substring_index("value", ",", 1)
+    return spark.read.text(path).where("value <> ''").select(F.when(first != "", first).alias(column))
 
 
 def read_text_lines(spark: SparkSession, path: str, column: str = "word") -> DataFrame:

@@ -94,15 +94,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
     """Read one source table, optionally only some of its columns."""
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a table on ``key`` across all cores when it arrives in
-    fewer splits than there are cores, so CPU-heavy row work that follows is
-    not confined to a few tasks. Large inputs already have many splits and
-    pass through unchanged; no extra shuffle is added for them.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)

@@ -21,7 +21,6 @@ from scourkit.operators.relational import (
     union_all,
 )
 from scourkit.operators.sampling import stratified_sample
-from scourkit.operators.sketches import frequent_items
 
 
 def test_rank_within_groups_matches_window(spark):
@@ -102,18 +101,10 @@ def test_stratified_sample_sizes(spark):
     assert sample.distinct().count() == sample.count()
 
 
-def test_frequent_items_bounds(spark):
-    rnd = random.Random(1)
-    words = [f"w{min(int(rnd.paretovariate(1.1)), 5000)}" for _ in range(40000)]
-    df = spark.createDataFrame([(1, w) for w in words], "g int, word string").repartition(5)
-    est = {r["word"]: r["est_count"] for r in frequent_items(df, "g", "word", 0.01).collect()}
-    truth = {}
-    for w in words:
-        truth[w] = truth.get(w, 0) + 1
-    n = len(words)
-    for w, e in est.items():
-        assert truth[w] <= e <= truth[w] + 0.01 * n
-    assert all(w in est for w, c in truth.items() if c > 0.01 * n)
+def test_small_strata_get_their_share(spark):
+    df = spark.range(30_000).select("id", (F.col("id") % 300).alias("stratum"))
+    sizes = stratified_sample(df, "stratum", 0.01).groupBy("stratum").count().collect()
+    assert len(sizes) == 300 and {r["count"] for r in sizes} == {1}
 
 
 def test_merge_batch_is_idempotent_and_order_free(spark, scratch):

@@ -20,7 +20,7 @@ from scourkit.sources.files import (
 )
 from scourkit.sources.tables import POSTINGS_TEXT_SCHEMA
 
-from conftest import rows_of
+from row_checks import rows_of
 
 # Made-up export rows with line feeds, carriage returns, tabs, quotes,
 # commas, surrounding spaces, non-ASCII letters, empty text and NULLs.
@@ -73,10 +73,10 @@ def test_csv_inferred_types(spark, scratch):
 
 
 def test_first_field_reader(spark, scratch):
-    lines = ["hello, world", ",starts with comma", '{"a": 1, "b": 2}', "  spaced  ", "no comma"]
+    lines = ["\t", "hello, world", ",starts with comma", '{"a": 1, "b": 2}', "  spaced  ", "no comma"]
     write_text_lines(spark.createDataFrame([(x,) for x in lines], "value string"), "value", f"{scratch}/t")
     got = sorted((r[0] for r in read_csv_first_field(spark, f"{scratch}/t").collect()), key=repr)
-    assert got == sorted(["hello", None, '{"a": 1', "  spaced  ", "no comma"], key=repr)
+    assert got == sorted(["\t", "hello", None, '{"a": 1', "  spaced  ", "no comma"], key=repr)
     whole = sorted(r[0] for r in read_text_lines(spark, f"{scratch}/t").collect())
     assert whole == sorted(lines)
 
