@@ -21,7 +21,6 @@ its members link to the smallest fingerprint around each such value.
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations
 from math import comb
 
