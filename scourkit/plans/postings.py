@@ -329,22 +329,41 @@ def postings_profile_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def monthly_leader_company(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per month of scraping: the leading company and its extremes."""
+def _monthly_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold-cleaned distinct postings with their month of scraping."""
     df = _postings(spark, tables_dir, [*REPORT_FIELDS, "scraped_at"]).withColumn(
         "month", F.trunc(F.col("scraped_at"), "month")
     )
-    rows = (
+    return (
         clean_postings(df.select("month", *REPORT_FIELDS), "fold")
         .select("month", "JobTitle", "Company", "Location", "reviews")
         .distinct()
     )
-    ext = leader_extremes(rows, "Company", by=["month"])
+
+
+def monthly_leader_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of scraping: the leading company and its extremes."""
+    ext = leader_extremes(_monthly_rows(spark, tables_dir), "Company", by=["month"])
     return ext.select(
         "month", "Company", "reviews_sum", "max_location", "max_total", "min_location", "min_total"
     )
 
 
+def postings_location_extremes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of scraping: the leading company and job title, each with
+    its locations of largest and smallest total."""
+    names = [F.struct(F.lit(kind).alias("stats_type"), F.col(c).alias("name")) for kind, c in (("company", "Company"), ("job", "JobTitle"))]
+    rows = _monthly_rows(spark, tables_dir).select("month", "Location", "reviews", F.inline(F.array(*names)))
+    ext = leader_extremes(rows, "name", by=["month", "stats_type"])
+    ends = [
+        F.struct(F.lit(end).alias("count_type"), F.col(f"{end}_location").alias("location"), F.col(f"{end}_total").alias("count"))
+        for end in ("max", "min")
+    ]
+    return ext.select("month", "stats_type", "name", F.inline(F.array(*ends))).select(
+        "month", "stats_type", "count_type", "name", "location", "count"
+    )
+
+
 def company_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cleaned company: distinct raw spellings, rows and the commonest
     raw spelling (ties to the smaller text)."""

@@ -40,6 +40,24 @@ def test_folded_report(spark, tables):
     }
 
 
+def test_monthly_extremes(spark, tables):
+    """All rows are of May, so its leaders are those of the whole report."""
+    rows = postings.postings_location_extremes_by_month(spark, tables).collect()
+    assert {(r["month"], r["stats_type"], r["count_type"], r["name"].lower(), r["location"].lower(), r["count"]) for r in rows} == {
+        (dt.date(2024, 5, 1), kind, end, name, place, count)
+        for kind, name in (("company", "acme"), ("job", "data lead"))
+        for end, place, count in (("max", "orbri, wa", 1200), ("min", "remote", 300))
+    }
+
+
+def test_monthly_extremes_agree_with_the_leading_company(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    rows = postings.postings_location_extremes_by_month(spark, tables).where("stats_type = 'company'").collect()
+    leaders = postings.monthly_leader_company(spark, tables).collect()
+    expected = {(r["month"], end, r["Company"], r[f"{end}_location"], r[f"{end}_total"]) for r in leaders for end in ("max", "min")}
+    assert expected and {(r["month"], r["count_type"], r["name"], r["location"], r["count"]) for r in rows} == expected
+
+
 def test_case_keeping_leader_differs(spark, tables):
     """Kept apart by case, "Acme" has 1,200 and "ACME" 300, so Beta Co leads."""
     rows = postings.postings_report_preserve(spark, tables).collect()
