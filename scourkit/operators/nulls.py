@@ -20,11 +20,6 @@ from pyspark.sql import types as T
 from scourkit.functions.text import is_blank
 
 
-def drop_null_any(df: DataFrame) -> DataFrame:
-    """Drop rows with a NULL in any column."""
-    return drop_null_subset(df, df.columns)
-
-
 def drop_null_subset(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows with a NULL in any of the required columns; empty text is
     kept."""

@@ -29,14 +29,6 @@ def sort_ascending(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
 
 
-def sort_descending(df: DataFrame, measure: str, tie_key: str | None = None) -> DataFrame:
-    """Global descending sort on a measure, ties by ``tie_key`` ascending."""
-    order = [F.col(measure).desc()]
-    if tie_key:
-        order.append(F.col(tie_key).asc())
-    return df.orderBy(*order)
-
-
 def _order(measure: str, tie_key: str) -> list[Column]:
     return [F.col(measure).desc(), F.col(tie_key).asc()]
 

@@ -10,86 +10,23 @@ size is bounded by construction.
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the named columns, in that order."""
-    return df.select(*[F.col(c) for c in columns])
-
-
-def rename_columns(df: DataFrame, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
-    """Rename by position (a list of new names) or by name (a mapping)."""
-    if isinstance(names, Mapping):
-        return df.withColumnsRenamed(dict(names))
-    return df.toDF(*names)
-
-
 def shift_column(df: DataFrame, column: str, delta: int | float) -> DataFrame:
     """Add a constant to a column in place."""
     return df.withColumn(column, F.col(column) + F.lit(delta))
 
 
-def tag_rows(df: DataFrame, labels: Mapping[str, object], order: Sequence[str]) -> DataFrame:
-    """Add constant label columns and put the columns in ``order``."""
-    tagged = df.withColumns({k: F.lit(v) for k, v in labels.items()})
-    return tagged.select(*order)
-
-
 def filter_range(df: DataFrame, column: str, lo, hi) -> DataFrame:
     """Keep rows whose value lies in the closed range; NULL drops out."""
     return df.where(F.col(column).between(lo, hi))
 
 
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Keep rows whose value equals ``value``."""
-    return df.where(F.col(column) == F.lit(value))
-
-
-def filter_blank(df: DataFrame, column: str) -> DataFrame:
-    """Drop empty strings and NULLs."""
-    return df.where(F.col(column) != "")
-
-
-def distinct_records(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Project (optionally), then remove duplicate rows; NULLs compare equal."""
-    return (df.select(*columns) if columns else df).distinct()
-
-
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Concatenate tables by position, keeping duplicates."""
-    if not frames:
-        raise ValueError("union_all needs at least one table")
-    return functools.reduce(DataFrame.union, frames)
-
-
-def sum_by_keys(df: DataFrame, keys: Sequence[str], measure: str, alias: str = "total") -> DataFrame:
-    """Sum a measure per key; NULLs are skipped and an all-NULL group sums
-    to NULL. The result is ``bigint`` for integer measures."""
-    m = F.col(measure)
-    if isinstance(df.schema[measure].dataType, (T.IntegerType, T.ShortType, T.ByteType)):
-        m = m.cast("bigint")
-    return df.groupBy(*keys).agg(F.sum(m).alias(alias))
-
-
-def count_by_key(df: DataFrame, key: str, key_name: str | None = None, count_name: str = "count") -> DataFrame:
-    """Rows per value of ``key``, with caller-chosen output names."""
-    out = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-    return out.withColumnRenamed(key, key_name) if key_name else out
-
-
-def rounded_mean_by_keys(
-    df: DataFrame, keys: Sequence[str], column: str, alias: str, scale: int = 1
-) -> DataFrame:
-    """Mean per group skipping NULLs, rounded half away from zero."""
-    return df.groupBy(*keys).agg(F.round(F.avg(column), scale).alias(alias))
-
-
 def leader_key(df: DataFrame, key: str, total: str) -> DataFrame:
     """One row holding the key with the largest non-NULL total; ties go to
     the smaller key. No rows when every total is NULL or the table is empty.
@@ -104,12 +41,6 @@ def leader_key(df: DataFrame, key: str, total: str) -> DataFrame:
     )
 
 
-def keep_leader_rows(detail: DataFrame, leader: DataFrame, key: str) -> DataFrame:
-    """Rows of ``detail`` whose key is the leader's. ``leader`` holds at most
-    one row, so it is broadcast."""
-    return detail.join(F.broadcast(leader.select(key)), on=key, how="left_semi")
-
-
 def extremes_by_group(
     df: DataFrame,
     group: Sequence[str] | str,
@@ -120,7 +51,8 @@ def extremes_by_group(
     smallest, ties to the smaller label; NULL totals are left out.
 
     Output columns: the group keys, ``max_label``, ``max_total``,
-    ``min_label``, ``min_total`` and ``labels`` (how many labels had a total).
+    ``min_label``, ``min_total``, ``labels`` (how many labels had a total)
+    and ``all_labels`` (the sum of their totals).
     Partial aggregation runs before the shuffle, so a group holding a large
     share of the rows still ships one partial result per partition.
     """
@@ -131,7 +63,7 @@ def extremes_by_group(
     return (
         df.where(t.isNotNull())
         .groupBy(*keys)
-        .agg(best.alias("_best"), worst.alias("_worst"), F.count(F.lit(1)).alias("labels"))
+        .agg(best.alias("_best"), worst.alias("_worst"), F.count(F.lit(1)).alias("labels"), F.sum(t).alias("all_labels"))
         .select(
             *keys,
             F.col("_best.l").alias("max_label"),
@@ -139,34 +71,11 @@ def extremes_by_group(
             F.col("_worst.l").alias("min_label"),
             F.col("_worst.k").alias("min_total"),
             "labels",
+            "all_labels",
         )
     )
 
 
-def argmax_with_value(df: DataFrame, label: str, total: str) -> DataFrame:
-    """Table-wide: the largest total and the label holding it (ties to the
-    smaller label). One row, or none when no total is non-NULL."""
-    t = F.col(total)
-    return (
-        df.where(t.isNotNull())
-        .agg(F.min(F.struct((-t).alias("k"), F.col(label).alias("l"), t.alias("t"))).alias("r"))
-        .where(F.col("r").isNotNull())
-        .select(F.col("r.l").alias(label), F.col("r.t").alias(total))
-    )
-
-
-def argmin_with_value(df: DataFrame, label: str, total: str) -> DataFrame:
-    """Table-wide: the smallest total and the label holding it (ties to the
-    smaller label). One row, or none when no total is non-NULL."""
-    t = F.col(total)
-    return (
-        df.where(t.isNotNull())
-        .agg(F.min(F.struct(t.alias("t"), F.col(label).alias("l"))).alias("r"))
-        .where(F.col("r").isNotNull())
-        .select(F.col("r.l").alias(label), F.col("r.t").alias(total))
-    )
-
-
 def attach_global_stat(df: DataFrame, source: DataFrame, stats: Mapping[str, Column]) -> DataFrame:
     """Put table-wide aggregates of ``source`` on every row of ``df``.
 
@@ -228,14 +137,3 @@ def _safe_widening(src: T.DataType, dst: T.DataType) -> bool:
     if s is T.FloatType and d is T.DoubleType:
         return True
     return False
-
-
-def non_null_rows(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Rows with no NULL in the named columns (all columns by default).
-
-    Unlike ``dropna`` this keeps NaN, which is a value, not a gap."""
-    cols = list(columns) if columns is not None else df.columns
-    if not cols:
-        return df
-    cond = functools.reduce(lambda a, b: a & b, [F.col(f"`{c}`").isNotNull() for c in cols])
-    return df.where(cond)

@@ -14,10 +14,10 @@ Plan shape of the report, per profile:
 3. stack the dimensions (company, job title) so that one aggregation gives
    the totals per (dimension, value, location), with map-side partial sums;
    a hot company costs one partial row per partition;
-4. roll those up to per-value totals and keep each dimension's leader with
-   a window whose group limit runs before the shuffle;
-5. a semi-join with the leaders (one row per dimension, broadcast) keeps
-   their locations, and one aggregate finds the max and min location.
+4. roll those up to one row per value with its total and both extreme
+   locations -- one more aggregation;
+5. keep each dimension's leader with a window whose group limit runs before
+   the shuffle, so the rows are read and aggregated once.
 
 Job functions take ``(spark, tables_dir)`` and return a lazy DataFrame;
 jobs that must leave a table write it under the session's shared folder.
@@ -38,7 +38,6 @@ from scourkit.operators.ranking import top_k_per_group
 from scourkit.operators.relational import (
     conform_schema,
     extremes_by_group,
-    keep_leader_rows,
     leader_key,
 )
 from scourkit.operators.sampling import stratified_sample
@@ -104,24 +103,12 @@ def leader_extremes(rows: DataFrame, dim: str, by: Sequence[str] = ()) -> DataFr
     Columns: by..., ``dim``, ``reviews_sum``, ``max_location``,
     ``max_total``, ``min_location``, ``min_total``, ``locations``.
     """
-    pairs = pair_totals(rows, dim, by=by)
-    totals = (
-        pairs.groupBy(*by, dim)
-        .agg(F.sum("total").alias("reviews_sum"))
-        .where(F.col("reviews_sum").isNotNull())
-    )
-    if by:
-        leaders = top_k_per_group(totals, list(by), "reviews_sum", dim, 1).drop("id")
-        leader_pairs = pairs.join(leaders.select(*by, dim), on=[*by, dim], how="left_semi")
-    else:
-        leaders = leader_key(totals, dim, "reviews_sum")
-        leader_pairs = keep_leader_rows(pairs, leaders, dim)
-    ext = extremes_by_group(leader_pairs, [*by, dim], "Location", "total")
-    joined = ext.join(F.broadcast(leaders) if not by else leaders, on=[*by, dim])
-    return joined.select(
+    values = extremes_by_group(pair_totals(rows, dim, by=by), [*by, dim], "Location", "total")
+    leaders = top_k_per_group(values, by, "all_labels", dim, 1) if by else leader_key(values, dim, "all_labels")
+    return leaders.select(
         *by,
         dim,
-        "reviews_sum",
+        F.col("all_labels").alias("reviews_sum"),
         F.col("max_label").alias("max_location"),
         "max_total",
         F.col("min_label").alias("min_location"),
@@ -500,7 +487,7 @@ def latest_posting_per_link(spark: SparkSession, tables_dir: str, target: str |
 # 'ẞ', so the statements spell out the Unicode full mappings Spark applies.
 
 
-def _fold_sql(x: str) -> str:
+def fold_sql(x: str) -> str:
     s = f"lower(replace(trim(replace({x}, chr(10), ''), ' '), 'İ', 'i' || chr(775)))"
     cap = (
         "lambda w: CASE WHEN substr(w, 1, 1) = 'ß' THEN 'Ss' ELSE upper(substr(w, 1, 1)) END"
@@ -522,18 +509,18 @@ def _digits_sql(x: str) -> str:
     return f"regexp_replace(regexp_extract({x}, '^[0-9,. ]*', 0), '[,. ]', '', 'g')"
 
 
-def _count_null_sql(x: str) -> str:
+def count_null_sql(x: str) -> str:
     d = _digits_sql(x)
     return f"(CASE WHEN length(ltrim({d}, '0')) > 10 THEN NULL ELSE TRY_CAST(TRY_CAST({d} AS BIGINT) AS INTEGER) END)"
 
 
 def _count_zero_sql(x: str) -> str:
     d = _digits_sql(x)
-    return f"(CASE WHEN {x} IS NOT NULL AND {d} = '' THEN 0 ELSE {_count_null_sql(x)} END)"
+    return f"(CASE WHEN {x} IS NOT NULL AND {d} = '' THEN 0 ELSE {count_null_sql(x)} END)"
 
 
-_SQL_CLEAN = {"fold": _fold_sql, "preserve": _preserve_sql}
-_SQL_COUNT = {"fold": _count_null_sql, "preserve": _count_zero_sql}
+_SQL_CLEAN = {"fold": fold_sql, "preserve": _preserve_sql}
+_SQL_COUNT = {"fold": count_null_sql, "preserve": _count_zero_sql}
 
 
 def _distinct_sql(profile: str, where: str = "TRUE", extra: str = "") -> str:
@@ -604,7 +591,7 @@ SELECT Location, row_number() OVER (PARTITION BY Location ORDER BY total DESC, C
 FROM p QUALIFY rank <= 3"""
 
 POSTINGS_REVIEW_REJECTS_SQL = f"""
-WITH c AS (SELECT posting_id, CompanyReviews, {_digits_sql(_fold_sql('CompanyReviews'))} AS d
+WITH c AS (SELECT posting_id, CompanyReviews, {_digits_sql(fold_sql('CompanyReviews'))} AS d
            FROM postings
            WHERE JobTitle IS NOT NULL AND Company IS NOT NULL AND Location IS NOT NULL
              AND CompanyReviews IS NOT NULL)
@@ -613,13 +600,13 @@ SELECT posting_id, CompanyReviews,
 FROM c WHERE d = '' OR length(ltrim(d, '0')) > 10 OR TRY_CAST(TRY_CAST(d AS BIGINT) AS INTEGER) IS NULL"""
 
 FOLD_CLEAN_TEXT_SQL = f"""
-SELECT posting_id, {', '.join(f'{_fold_sql(c)} AS {c}' for c in TEXT_FIELDS)}, scraped_at FROM postings"""
+SELECT posting_id, {', '.join(f'{fold_sql(c)} AS {c}' for c in TEXT_FIELDS)}, scraped_at FROM postings"""
 
 PRESERVE_CLEAN_TEXT_SQL = f"""
 SELECT posting_id, {', '.join(f'{_preserve_sql(c)} AS {c}' for c in TEXT_FIELDS)}, scraped_at FROM postings"""
 
 REVIEW_COUNT_OR_NULL_SQL = f"""
-SELECT posting_id, CompanyReviews, {_count_null_sql('CompanyReviews')} AS reviews FROM postings"""
+SELECT posting_id, CompanyReviews, {count_null_sql('CompanyReviews')} AS reviews FROM postings"""
 
 REVIEW_COUNT_OR_ZERO_SQL = f"""
 SELECT posting_id, CompanyReviews, {_count_zero_sql('CompanyReviews')} AS reviews FROM postings"""
@@ -646,14 +633,14 @@ SELECT month, l.Company, l.reviews_sum, mx.Location AS max_location, mx.total AS
 FROM l JOIN mx USING (month) JOIN mn USING (month)"""
 
 COMPANY_NAME_VARIANTS_SQL = f"""
-WITH r AS (SELECT {_fold_sql('Company')} AS clean, Company AS raw, count(*) AS n
+WITH r AS (SELECT {fold_sql('Company')} AS clean, Company AS raw, count(*) AS n
            FROM postings WHERE Company IS NOT NULL GROUP BY ALL)
 SELECT clean AS Company, count(*)::BIGINT AS variants, sum(n)::BIGINT AS rows,
        arg_min(raw, (-n, raw)) AS top_raw
 FROM r GROUP BY clean"""
 
 TITLE_CASE_COLLISIONS_SQL = f"""
-WITH p AS (SELECT DISTINCT {_fold_sql('JobTitle')} AS JobTitle, {_preserve_sql('JobTitle')} AS kept
+WITH p AS (SELECT DISTINCT {fold_sql('JobTitle')} AS JobTitle, {_preserve_sql('JobTitle')} AS kept
            FROM postings WHERE JobTitle IS NOT NULL)
 SELECT JobTitle, count(*)::BIGINT AS spellings, list_sort(list(kept)) AS preserved
 FROM p GROUP BY JobTitle HAVING count(*) >= 2"""

@@ -7,11 +7,11 @@ own groups and get no code. NULL is a group of its own in every grouping.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scourkit.functions.codes import GENDER_CODES, gender_code, round_half_up
-from scourkit.operators.ranking import rank_within_groups, sort_ascending
+from scourkit.operators.ranking import sort_ascending
 from scourkit.operators.relational import conform_schema, filter_range, shift_column
 from scourkit.session import ensure_checkpointing, output_dir
 from scourkit.sources.files import read_parquet, write_parquet
@@ -101,32 +101,33 @@ def shoppers_gender_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_segments(points: DataFrame, k: int = 5, max_rounds: int = 100) -> DataFrame:
     """Lloyd's k-means over (income, score) points with a fixed start.
 
-    Start: sort points by (income, score, customer_id) and take those at
-    0-based positions ``floor((j + 0.5) n / k)``. Each round assigns every
-    point to the nearest centre (ties to the lower centre number) and moves
-    each centre to the mean of its points (an empty centre stays). The
-    loop stops when the centres stop moving -- then no assignment changes --
-    or after ``max_rounds``. Only the k centres reach the driver each round;
-    assignment and means run as one distributed aggregate.
+    Start: sort points by (income, score) and take those at 0-based positions
+    ``floor((j + 0.5) n / k)``. Each round assigns every point to the nearest
+    centre (ties to the lower centre number) and moves each centre to the
+    mean of its points (an empty centre stays). The loop stops when the
+    centres stop moving -- then no assignment changes -- or after
+    ``max_rounds``.
+
+    Points with equal values always share a centre, so the rounds run on one
+    weighted row per distinct (income, score). Only the k centres reach the
+    driver each round.
     """
     spark = points.sparkSession
     pts = points.select("customer_id", F.col("income").cast("double"), F.col("score").cast("double"))
-    # The rounds reread the points many times: keep them in the checkpoint
-    # folder rather than recomputing them or pinning them in memory.
     ensure_checkpointing(spark)
-    pts = pts.checkpoint(eager=True)
-    n = pts.count()
-    if n == 0:
+    spots = pts.groupBy("income", "score").agg(F.count("*").alias("n")).checkpoint()
+    n = spots.agg(F.sum("n")).first()[0]
+    if not n:
         return spark.createDataFrame([], "customer_id bigint, segment int, centre_income double, centre_score double")
     positions = [int((j + 0.5) * n / k) for j in range(k)]
-    # Rank ascending by (income, score, customer_id): encode it as one sortable key.
-    keyed = pts.withColumn("_g", F.lit(0)).withColumn("_neg", F.lit(0)).withColumn(
-        "_key", F.struct("income", "score", "customer_id")
-    )
-    ranked = rank_within_groups(keyed, ["_g"], "_neg", "_key", id_col="_r")
-    start = ranked.where(F.col("_r").isin(positions)).select("_r", "income", "score").collect()
-    by_pos = {r["_r"]: (r["income"], r["score"]) for r in start}
-    centres = [by_pos[p] for p in positions]
+    # Points before each spot: those of smaller incomes, then smaller scores.
+    upto = Window.orderBy("income").rowsBetween(Window.unboundedPreceding, -1)
+    incomes = spots.groupBy("income").agg(F.sum("n").alias("all")).select("income", F.coalesce(F.sum("all").over(upto), F.lit(0)).alias("before"))
+    upto = Window.partitionBy("income").orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
+    ends = spots.withColumn("upto", F.sum("n").over(upto)).join(incomes, "income").withColumn("end", F.col("before") + F.col("upto"))
+    at = F.explode(F.filter(F.array(*[F.lit(p) for p in positions]), lambda p: (p < F.col("end")) & (p >= F.col("end") - F.col("n"))))
+    start = {r["at"]: (r["income"], r["score"]) for r in ends.select("income", "score", at.alias("at")).collect()}
+    centres = [start[p] for p in positions]
 
     def assign(cs: list[tuple[float, float]]):
         dists = [
@@ -140,9 +141,9 @@ def kmeans_segments(points: DataFrame, k: int = 5, max_rounds: int = 100) -> Dat
 
     for _ in range(max_rounds):
         sums = (
-            pts.withColumn("_c", assign(centres))
+            spots.withColumn("_c", assign(centres))
             .groupBy("_c")
-            .agg(F.avg("income").alias("x"), F.avg("score").alias("y"))
+            .agg(*[(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(a) for c, a in (("income", "x"), ("score", "y"))])
             .collect()
         )
         moved = {r["_c"]: (r["x"], r["y"]) for r in sums}

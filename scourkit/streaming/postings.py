@@ -180,12 +180,12 @@ FROM postings GROUP BY 1, 2"""
 
 
 def _company_totals_sql() -> str:
-    from scourkit.plans.postings import _count_null_sql, _fold_sql
+    from scourkit.plans.postings import count_null_sql, fold_sql
 
     return f"""
 WITH r AS (SELECT DISTINCT * FROM postings WHERE Company IS NOT NULL)
-SELECT {_fold_sql('Company')} AS Company, count(DISTINCT posting_id)::BIGINT AS postings,
-       sum({_count_null_sql(_fold_sql('CompanyReviews'))})::BIGINT AS reviews_sum
+SELECT {fold_sql('Company')} AS Company, count(DISTINCT posting_id)::BIGINT AS postings,
+       sum({count_null_sql(fold_sql('CompanyReviews'))})::BIGINT AS reviews_sum
 FROM r GROUP BY 1"""
 
 

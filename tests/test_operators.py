@@ -13,12 +13,9 @@ from scourkit.operators.merge import merge_batch
 from scourkit.operators.nulls import fill_remaining_strings, null_profile
 from scourkit.operators.ranking import rank_within_groups, top_k, top_k_per_group
 from scourkit.operators.relational import (
-    argmax_with_value,
-    argmin_with_value,
     conform_schema,
     extremes_by_group,
     leader_key,
-    union_all,
 )
 from scourkit.operators.sampling import stratified_sample
 
@@ -41,13 +38,6 @@ def test_top_k_ties_to_smaller_key(spark):
     assert sorted(r["word"] for r in per.collect()) == ["a", "c"]
 
 
-def test_argmax_argmin_skip_null_totals(spark):
-    df = spark.createDataFrame([("a", None), ("b", 2), ("c", 2), ("d", 1)], "l string, t long")
-    assert tuple(argmax_with_value(df, "l", "t").first()) == ("b", 2)
-    assert tuple(argmin_with_value(df, "l", "t").first()) == ("d", 1)
-    assert argmax_with_value(df.where("t is null"), "l", "t").count() == 0
-
-
 def test_extremes_and_leader(spark):
     df = spark.createDataFrame(
         [("x", "p", 5), ("x", "q", 5), ("x", "r", 1), ("x", "s", None), ("y", "p", None)],
@@ -56,14 +46,10 @@ def test_extremes_and_leader(spark):
     ext = {r["k"]: r for r in extremes_by_group(df, "k", "l", "t").collect()}
     assert set(ext) == {"x"}
     assert (ext["x"]["max_label"], ext["x"]["max_total"], ext["x"]["min_label"], ext["x"]["labels"]) == ("p", 5, "r", 3)
+    assert ext["x"]["all_labels"] == 11
     assert leader_key(df.where("t is null"), "k", "t").count() == 0
 
 
-def test_union_needs_input():
-    with pytest.raises(ValueError):
-        union_all()
-
-
 def test_conform_schema(spark):
     record = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
     df = spark.createDataFrame([(1, "a", 2.0)], "ID int, Name string, extra double")
