@@ -17,7 +17,7 @@ the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scourkit.functions.prices import price_currency, price_value
@@ -135,6 +135,54 @@ def category_rating_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Colour and size at the end of a listing's name: "... for Men - Black, 43".
+VARIANT = r"^(.*?)\s+-\s+([^,]+),\s*([0-9]+(?:[.,][0-9]+)?)\s*\z"
+
+
+def catalog_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings of the same shoe in any colour and size as one product, with
+    its price range per currency (list prices; a missing one counts as the
+    discounted price).
+
+    Names are equal whatever their case and spacing. A listing without a name
+    or category belongs to no product; without a readable price it counts,
+    but adds no range. Colours and sizes are lists without repeats."""
+    rows = drop_null_subset(_listings(spark, tables_dir), REQUIRED)
+    name = F.trim(F.regexp_replace("item_name", r"\s+", " "))
+
+    def part(i: int) -> Column:
+        return F.nullif(F.regexp_extract(name, VARIANT, i), F.lit(""))
+
+    product = F.coalesce(part(1), name)
+    priced = rows.select(
+        F.lower(product).alias("key"),
+        product.alias("product"),
+        F.trim("item_category").alias("item_category"),
+        F.initcap(part(2)).alias("colour"),
+        part(3).alias("size"),
+        F.coalesce(price_value("item_price"), price_value("item_after_discount")).alias("price"),
+        F.coalesce(price_currency("item_price"), price_currency("item_after_discount")).alias("currency"),
+    )
+    per_currency = priced.groupBy("key", "currency").agg(
+        F.min("product").alias("product"),
+        F.min("item_category").alias("item_category"),
+        F.count(F.lit(1)).alias("listings"),
+        F.collect_set("colour").alias("colours"),
+        F.collect_set("size").alias("sizes"),
+        F.min("price").alias("lowest"),
+        F.max("price").alias("highest"),
+    )
+    price_range = F.when(F.col("lowest").isNotNull(), F.struct("currency", "lowest", "highest"))
+    return per_currency.groupBy("key").agg(
+        F.min("product").alias("product"),
+        F.min("item_category").alias("item_category"),
+        F.sum("listings").alias("listings"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("colours")))).alias("colours"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("sizes")))).alias("sizes"),
+        F.array_sort(F.collect_list(price_range)).alias("price_ranges"),
+    ).drop("key")
+
+
 # ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over a view named ``shoe_listings``.
 

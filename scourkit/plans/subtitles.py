@@ -12,7 +12,7 @@ folder and return a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,9 @@ from scourkit.session import output_dir
 from scourkit.sources.files import read_json, write_json
 from scourkit.sources.tables import read_table
 
+# A name in capitals and a colon, at the start of the text or of a line in it.
+SPEAKER = r"(?:^|\n)[ -]*(\p{Lu}[\p{Lu}\d '.-]*):"
+
 # ---------------------------------------------------------------- building blocks
 
 
@@ -228,31 +231,62 @@ def subtitle_line_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per season: rows, distinct lines, NULL, blank and marked-up lines,
     kept tokens and distinct words."""
     raw = _lines(spark, tables_dir, ["line_id", "season", "text"])
-    rows = raw.groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
-    lines = raw.repartition("line_id").distinct()
     text = F.col("text")
-    per_line = lines.groupBy("season").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(text.isNull()).alias("null_lines"),
-        F.count_if(is_blank(text)).alias("blank_lines"),
-        F.count_if(text.rlike(r"(?s)<.*>")).alias("markup_lines"),
-        F.sum(F.coalesce(F.size(kept_tokens(text)), F.lit(0))).cast("bigint").alias("tokens"),
-    )
-    words = (
-        explode_tokens(lines.where(text.isNotNull()).select("season", "text"), text_col="text")
-        .select("season", "word")
-        .distinct()
-        .groupBy("season")
-        .agg(F.count(F.lit(1)).alias("words"))
-    )
-    return (
-        rows.join(per_line, "season", "left")
-        .join(words, "season", "left")
-        .select(
-            "season", "rows", "lines", "null_lines", "blank_lines", "markup_lines",
-            "tokens", F.coalesce("words", F.lit(0).cast("bigint")).alias("words"),
-        )
-    )
+    lines = raw.repartition("line_id").groupBy("line_id", "season", "text").agg(F.count(F.lit(1)).alias("rows"))
+    measured = lines.select(
+        "season",
+        "rows",
+        F.lit(1).alias("lines"),
+        text.isNull().cast("int").alias("null_lines"),
+        F.coalesce(is_blank(text), F.lit(False)).cast("int").alias("blank_lines"),
+        F.coalesce(text.rlike(r"(?s)<.*>"), F.lit(False)).cast("int").alias("markup_lines"),
+        F.coalesce(kept_tokens(text), F.array().cast("array<string>")).alias("found"),
+    ).withColumn("tokens", F.size("found"))
+    sums = ["rows", "lines", "null_lines", "blank_lines", "markup_lines", "tokens"]
+    # A line's own figures travel with an entry that is no word, so one
+    # aggregation serves them and the distinct words.
+    words = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("found"))).alias("word")
+    entries = measured.select("season", *sums, words)
+    per_word = entries.groupBy("season", "word").agg(*[F.sum(F.when(F.col("word").isNull(), F.col(c))).alias(c) for c in sums])
+    return per_word.groupBy("season").agg(*[F.sum(c).alias(c) for c in sums], F.count("word").alias("words"))
+
+
+def season_distinctive_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k words most typical of each season: those more frequent in it
+    than in all other seasons together, by log-likelihood ratio (ties to the
+    smaller word)."""
+    counts = word_counts(_lines(spark, tables_dir, ["line_id", "season", "text"]))
+    # One row per season, joined to every word of the season.
+    sizes = counts.groupBy("season").agg(F.sum("count").alias("c"))
+    sizes = sizes.withColumn("d", F.sum("c").over(Window.partitionBy()) - F.col("c"))
+    everywhere = F.sum("count").over(Window.partitionBy("word"))
+    rows = counts.withColumn("elsewhere", everywhere - F.col("count")).join(F.broadcast(sizes), "season")
+    exact = {name: F.col(name).cast("decimal(19,0)") for name in ("count", "elsewhere", "c", "d")}
+    rows = rows.where(exact["count"] * exact["d"] > exact["elsewhere"] * exact["c"])
+    a, b, c, d = (F.col(x).cast("double") for x in ("count", "elsewhere", "c", "d"))
+    here, there = c * (a + b) / (c + d), d * (a + b) / (c + d)
+    score = 2 * (a * F.ln(a / here) + F.when(b > 0, b * F.ln(b / there)).otherwise(0.0))
+    ranked = top_k_per_group(rows.withColumn("score", score), ["season"], "score", "word", k)
+    return ranked.select("season", "id", "word", "count", "elsewhere", "score")
+
+
+def speeches(text: Column) -> Column:
+    """Array of ``speaker`` and ``said`` structs: the parts of a subtitle
+    text that follow a name in capitals and a colon at the start of a line.
+    Markup counts as a space; text before the first name is left out."""
+    plain = F.regexp_replace(text, "<[^>]*>", " ")
+    names = F.transform(F.regexp_extract_all(plain, F.lit(SPEAKER), 1), lambda n: F.trim(n))
+    said = F.split(plain, SPEAKER, -1)
+    return F.arrays_zip(names.alias("speaker"), F.slice(said, F.lit(2), F.size(names)).alias("said"))
+
+
+def subtitle_speaker_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and speaker: lines with a speech of theirs, and words in
+    these speeches."""
+    lines = distinct_lines(_lines(spark, tables_dir, ["line_id", "season", "text"]))
+    spoken = lines.select("line_id", "season", F.inline(speeches(F.col("text"))))
+    per_line = spoken.groupBy("line_id", "season", "speaker").agg(F.sum(F.size(kept_tokens("said"))).alias("n"))
+    return per_line.groupBy("season", "speaker").agg(F.count(F.lit(1)).alias("lines"), F.sum("n").alias("words"))
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -452,6 +486,21 @@ SELECT raw.season, rows, lines, null_lines, blank_lines, markup_lines,
 FROM raw JOIN per_line USING (season) LEFT JOIN tok USING (season)
 """
 
+SEASON_DISTINCTIVE_WORDS_SQL = _TOKENS_SQL + """
+, counts AS (SELECT season, word, count(*)::BIGINT AS a FROM tokens GROUP BY ALL)
+, sums AS (
+  SELECT season, word, a, sum(a) OVER (PARTITION BY word) - a AS b,
+         sum(a) OVER (PARTITION BY season) AS c, sum(a) OVER () - sum(a) OVER (PARTITION BY season) AS d
+  FROM counts)
+, scored AS (
+  SELECT *, 2 * (a * ln(a / (c * (a + b) / (c + d)))
+            + CASE WHEN b > 0 THEN b * ln(b / (d * (a + b) / (c + d))) ELSE 0 END) AS score
+  FROM sums WHERE a * d > b * c)
+SELECT season, (row_number() OVER (PARTITION BY season ORDER BY score DESC, word) - 1)::INTEGER AS id,
+       word, a AS count, b::BIGINT AS elsewhere, score::DOUBLE AS score
+FROM scored QUALIFY id < 20
+"""
+
 WORD_COUNTS_MERGE_SQL = SEASON_WORD_COUNTS_SQL
 
 WORD_COUNTS_JSON_ROUNDTRIP_SQL = SEASON_WORD_COUNTS_SQL

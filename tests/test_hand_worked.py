@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from scourkit.operators.relational import conform_schema
-from scourkit.plans import catalog, postings, vehicles
+from scourkit.plans import catalog, postings, shoppers, sightings, subtitles, vehicles
 from scourkit.sources.tables import POSTINGS_SCHEMA, SHOE_SCHEMA, VEHICLE_SCHEMA
 
 AT = dt.datetime(2024, 5, 1, 9, 0)
@@ -87,3 +87,59 @@ def test_a_price_of_zero_does_not_stop_the_model(spark, scratch):
     rows = [(i, 0 if i == 3 else 1000 + i, "zenor", "suv", float(i), "red", "2020-01-01") for i in range(60)]
     spark.createDataFrame(rows, VEHICLE_SCHEMA).write.parquet(f"{scratch}/vehicles.parquet")
     assert all(r["predicted_price"] > 0 for r in vehicles.vehicle_price_model(spark, scratch).collect())
+
+
+def _scrapes(spark, scratch, rows):
+    """Made-up scrapes: id, company, link and day of January (later days run on)."""
+    at = lambda day: dt.datetime(2024, 1, 1, 12) + dt.timedelta(days=day - 1)
+    made = [(i, "Tester", company, "Remote", "5 reviews", link, at(day)) for i, company, link, day in rows]
+    spark.createDataFrame(made, POSTINGS_SCHEMA).write.parquet(f"{scratch}/postings.parquet")
+    return at
+
+
+def test_a_job_opens_anew_only_after_more_than_the_gap(spark, scratch):
+    at = _scrapes(spark, scratch, [(3, "Acme", "a", 62), (1, "Acme", "a", 1), (2, " acme", "b", 31), (1, "Acme", "a", 1), (4, None, "a", 5), (5, "Acme", "a", 62)])
+    rows = sightings.job_openings(spark, scratch).orderBy("opening").collect()
+    assert [(r["opening"], r["first_seen"], r["last_seen"], r["postings"]) for r in rows] == [(1, at(1), at(31), 2), (2, at(62), at(62), 2)]
+
+
+def test_a_state_that_returns_is_a_new_version(spark, scratch):
+    at = _scrapes(spark, scratch, [(1, "Acme", "a?x=1", 1), (2, "ACME", "a?x=2", 2), (3, "Beta", "a", 2), (4, None, "a", 3), (5, None, "a", 4), (6, "Acme", "a", 9), (7, "Acme", None, 9)])
+    rows = sightings.posting_link_history(spark, scratch).orderBy("version").collect()
+    assert [(r["version"], r["Company"], r["valid_from"], r["valid_to"], r["scrapes"]) for r in rows] == [
+        (1, "Acme", at(1), at(2), 2), (2, "Beta", at(2), at(3), 1), (3, None, at(3), at(9), 2), (4, "Acme", at(9), None, 1),
+    ]
+
+
+def test_speeches_by_name(spark, scratch):
+    # Made-up lines. "Note:" is no name in capitals, and "3RD:" starts with a digit.
+    lines = [
+        (1, 1, "ARYN: Stay here."), (1, 1, "ARYN: Stay here."), (2, 1, "- <i>DR. O'NEIL:</i> Go 12 now\n- ARYN : No!\nNote: really"),
+        (3, 1, "He said ARYN: no"), (4, 1, "3RD: no"), (5, 1, None), (6, 2, "ÉVA:\nARYN: a <b\nBO: c> d"),
+    ]
+    spark.createDataFrame(lines, "line_id long, season int, text string").write.parquet(f"{scratch}/subtitle_lines.parquet")
+    assert {tuple(r) for r in subtitles.subtitle_speaker_lines(spark, scratch).collect()} == {
+        (1, "ARYN", 2, 5), (1, "DR. O'NEIL", 1, 2), (2, "ÉVA", 1, 0), (2, "ARYN", 1, 2),
+    }
+
+
+def test_products_join_colours_and_sizes(spark, scratch):
+    rows = [
+        (1, "Running ", "Glide Up for Men - Black, 43", None, "10.00SAR", 1, 20, None, None),
+        (2, "Running", "glide  up for men - navy, 9.5", "7.00SAR", None, 1, 20, None, None),
+        (3, "Running", "Glide Up for Men", None, None, 1, 20, None, None),
+        (4, "Running", "Slip-On - Classic", "9.00SAR", "30.00SAR", 1, 20, None, None),
+        (5, "Running", None, None, "1.00SAR", 1, 20, None, None),
+    ]
+    spark.createDataFrame(rows, SHOE_SCHEMA).write.parquet(f"{scratch}/shoe_listings.parquet")
+    found = {r["product"]: r for r in catalog.catalog_products(spark, scratch).collect()}
+    glide = found.pop("Glide Up for Men")
+    assert (glide["item_category"], glide["listings"], glide["colours"], glide["sizes"]) == ("Running", 3, ["Black", "Navy"], ["43", "9.5"])
+    assert [tuple(p) for p in glide["price_ranges"]] == [("SAR", 7.0, 10.0)]
+    assert list(found) == ["Slip-On - Classic"] and found["Slip-On - Classic"]["colours"] == []
+
+
+def test_segments_of_repeated_shoppers(spark):
+    points = spark.createDataFrame([(i, 10 if i < 6 else 90, 5) for i in range(8)], "customer_id long, income int, score int")
+    rows = shoppers.kmeans_segments(points, k=2).collect()
+    assert {(r["customer_id"], r["segment"], r["centre_income"]) for r in rows} == {(i, int(i >= 6), 10.0 if i < 6 else 90.0) for i in range(8)}
