@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scourkit.llm.common import free_name
+from scourkit.llm.common import free_name, join_groups
 from scourkit.session import ensure_checkpointing
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -91,11 +91,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], factor:
     found = free_name(pages, "found")
     sited = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     judged = sited.withColumn(found, match_rule(F.col("host"), F.col("path"), rules))
-    seeds = judged.where("host <> ''").groupBy("host").agg(
-        F.count_if(F.col(found)["verdict"] == "allow").alias("allowed"), F.count_if(F.col(found)["verdict"] == "block").alias("blocked")
-    )
-    spread = spread_trust(host_edges(sited, "host", html), seeds)
+    ensure_checkpointing(pages.sparkSession)
+    rows = free_name(pages, "rows")
+    hosts = judged.groupBy("host").agg(
+        F.count_if(F.col(found)["verdict"] == "allow").alias("allowed"), F.count_if(F.col(found)["verdict"] == "block").alias("blocked"), F.count("*").alias(rows)
+    ).checkpoint()
+    spread = spread_trust(host_edges(sited, "host", html), hosts.where("host <> ''"))
+    known = hosts.select("host", rows).join(spread, "host", "left").checkpoint()
+    total = hosts.agg(F.sum(rows)).first()[0] or 0
     verdict = F.when(F.col("distrust") > F.col("trust") * factor, "block").otherwise("allow")
-    return judged.drop("trust", "distrust").join(spread, "host", "left").select(
+    return join_groups(judged.drop("trust", "distrust"), known, "host", rows, total).select(
         *kept, "host", "path", F.col(found)["rule"].alias("rule"), F.coalesce(F.col(found)["verdict"], verdict).alias("verdict"), "trust", "distrust"
     )

@@ -237,3 +237,11 @@ def test_conversations_read_back(spark):
     assert all(sum(run.chars for run in r.loss_mask) == len(r.formatted) for r in formatted)
     assert {r.conv_id: tuple(r)[1:5] for r in conversation_digests(turns).collect()} == expected
     assert conversation_digests(turns.where("false")).collect() == []
+
+
+def test_every_page_of_large_and_small_hosts_is_judged(spark):
+    host = F.when(F.col("id") % 40 == 0, F.concat(F.lit("site"), "id")).otherwise("big.example")
+    pages = spark.range(4000).select("id", F.concat(F.lit("http://"), host, F.lit("/de/")).alias("url"), F.lit(None).cast("string").alias("html"))
+    judged = urls.judge_urls(pages, (("block", "big.example", "/de/"),))
+    assert {(r.verdict, r["count"]) for r in judged.groupBy("verdict").count().collect()} == {("block", 3900), ("allow", 100)}
+    assert judged.select("id").distinct().count() == 4000
