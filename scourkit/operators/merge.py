@@ -5,7 +5,8 @@ A merged table lives in one folder with three parts:
 * ``facts/`` -- the distinct source records merged so far, append-only,
   each tagged with the number of the merge that added it. A batch appends
   only records whose key is not there yet, so merging the same batch twice,
-  or batches in any order, yields the same facts.
+  or batches in any order, yields the same facts. Facts may be stored by a
+  part, such as their day; a batch is then compared with its own parts only.
 * ``versions/v=<n>/`` -- complete versions of the keyed result. Version n
   folds every fact of merges up to n into version n-1, so a merge costs the
   size of its batch plus one pass over the previous result, never a pass
@@ -26,7 +27,7 @@ import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Summarise = Callable[[DataFrame], DataFrame]
@@ -73,24 +74,37 @@ def merge_batch(
     fact_keys: Sequence[str],
     summarise: Summarise,
     reaggregate: Summarise,
+    part: Column | None = None,
 ) -> DataFrame:
     """Merge one batch of facts into ``target`` and return the current
     result.
 
     ``summarise`` turns facts into a partial result; ``reaggregate`` merges
     partial results (the previous version and the new partial) into one.
+    ``part`` names the part a fact is stored in: few values, and always the
+    same one for copies of a fact. A target keeps the part it began with.
     """
     facts_path, versions, log = _paths(target)
     facts = read_if_exists(spark, facts_path)
     merge_no = _max_of(facts, "_merge") + 1
     new = batch_facts
+    if part is not None:
+        new = new.withColumn("_part", F.coalesce(part.cast("string"), F.lit("none")))
     if facts is not None:
+        if part is not None:
+            touched = [r["_part"] for r in new.select("_part").distinct().collect()]
+            facts = facts.where(F.col("_part").cast("string").isin(touched))
         new = new.join(facts.select(*fact_keys).distinct(), list(fact_keys), "left_anti")
-    new.withColumn("_merge", F.lit(merge_no)).write.mode("append").parquet(facts_path)
+    new = new.withColumn("_merge", F.lit(merge_no))
+    if part is None:
+        new.write.mode("append").parquet(facts_path)
+    else:
+        # In ranges, so that a part fills few files and a large one several tasks.
+        new.repartitionByRange("_part", *fact_keys).write.mode("append").partitionBy("_part").parquet(facts_path)
 
     logged = _max_of(read_if_exists(spark, log), "version")
     all_facts = spark.read.parquet(facts_path)
-    pending = all_facts.where(F.col("_merge") > logged).drop("_merge")
+    pending = all_facts.where(F.col("_merge") > logged).drop("_merge", "_part")
     newest = _max_of(all_facts, "_merge")
     if newest <= logged:
         current = current_version(spark, target)

@@ -470,9 +470,10 @@ def merge_latest_postings(spark: SparkSession, batch: DataFrame, target: str) ->
     """Merge a batch of postings into the latest-per-link table at
     ``target``. Records are stored once per posting_id, so re-merging a
     batch or merging batches in any order gives the same table; each merge
-    costs its batch plus one pass over the current table."""
+    costs its batch, the stored keys of the batch's days and one pass over the
+    current table."""
     facts = batch.where(F.col("Link").isNotNull()).dropDuplicates(["posting_id"])
-    return merge_batch(spark, facts, target, ["posting_id"], latest_per_link, merge_latest_states)
+    return merge_batch(spark, facts, target, ["posting_id"], latest_per_link, merge_latest_states, part=F.to_date("scraped_at"))
 
 
 def latest_posting_per_link(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -358,7 +358,7 @@ def merge_subtitle_batch(spark: SparkSession, batch: DataFrame, target: str) ->
     ``target``; lines merged before add nothing, so re-merging a batch or
     merging batches in any order gives the same counts. Each merge counts
     only its new lines and adds them to the current table."""
-    return merge_batch(spark, line_word_facts(batch), target, ["line_id"], counts_from_facts, add_counts)
+    return merge_batch(spark, line_word_facts(batch), target, ["line_id"], counts_from_facts, add_counts, part=F.col("season"))
 
 
 def merge_deliveries(spark: SparkSession, deliveries: list[DataFrame], target: str) -> DataFrame:

@@ -60,7 +60,7 @@ def source_tag(source: str) -> str:
 
 # Version of the layout of job output folders; bumped when a job's stored
 # layout changes so folders written by older code are not read back.
-OUTPUT_LAYOUT = "v2"
+OUTPUT_LAYOUT = "v3"
 
 
 def output_dir(spark: SparkSession, job: str, source: str) -> str:

@@ -113,6 +113,22 @@ def test_merge_batch_is_idempotent_and_order_free(spark, scratch):
     assert first == again == other == want
 
 
+def test_merge_by_part_reads_only_the_parts_of_the_batch(spark, scratch):
+    facts = spark.createDataFrame([(i, i // 10 if i < 30 else None) for i in range(40)], "k long, g long")
+
+    def summarise(df):
+        return df.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+
+    def reaggregate(df):
+        return df.groupBy("g").agg(F.sum("n").alias("n"))
+
+    for batch in ("k < 15", "k >= 5", "k >= 25", "k < 0"):
+        got = merge_batch(spark, facts.where(batch), scratch, ["k"], summarise, reaggregate, part=F.col("g"))
+    assert {tuple(r) for r in got.collect()} == {(0, 10), (1, 10), (2, 10), (None, 10)}
+    stored = spark.read.parquet(f"{scratch}/facts")
+    assert stored.count() == 40 and {r["_part"] for r in stored.select("_part").collect()} == {"0", "1", "2", "none"}
+
+
 def test_merge_recovers_pending_facts(spark, scratch):
     """Facts appended by a merge that stopped before logging its version are
     folded in by the next merge."""
