@@ -4,19 +4,26 @@ One pass over a text gives the hash of each of its prefixes. The hash of any
 span then follows from two of them, so any two spans can be compared at once,
 and a binary search finds how far two texts agree from given positions.
 
-A fingerprint keeps the hash of the whole text and those of beginnings and
-ends whose lengths grow by a fixed factor. The same binary search over these
-finds how much two texts share at both ends, without the texts.
+A fingerprint keeps the hashes of the whole text and of the short spans that
+it falls into. Where a span ends depends only on the characters around, so an
+edit changes the spans that it touches and no others, and two texts share what
+is in their common spans, wherever these stand.
+
+Short texts have few spans. For them, a fingerprint also has the hashes of
+beginnings and ends whose lengths grow by a fixed factor. The same binary
+search over these finds how much two texts share at both ends.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-from scourkit.llm.common import texts
+from scourkit.llm.common import code_hashes, texts
 
 # Two primes below 2^31 and a base for each: products fit in 64 bits.
 PRIMES = (2147483647, 2147483629)
@@ -24,6 +31,14 @@ BASES = (911382323, 972663749)
 #: Lengths kept per doubling, and hex digits of each hash.
 STEPS, DIGITS = 4, 6
 LENGTHS = np.unique(np.rint(2 ** (np.arange(31 * STEPS) / STEPS)).astype(np.int64))
+#: A span ends where the hash of the next ``WINDOW`` characters is the least
+#: among ``REACH`` neighbours on each side: about every 2 * REACH characters.
+WINDOW, REACH = 4, 16
+#: Repetitive text has no such places and is cut at this length. It is prime, so
+#: that the spans of a repeated passage start at each of its characters in turn.
+LONGEST_SPAN = 251
+#: A span's length and hash, and their hexadecimal digits.
+SPAN, SPAN_DIGITS = np.dtype([("length", "u1"), ("hash", ">u4")]), 10
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -43,7 +58,7 @@ class PrefixHashes:
 
     def __init__(self, text: str):
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
-        self.length = len(codes)
+        self.codes, self.length = codes, len(codes)
         self.sums = []
         for base, prime in zip(BASES, PRIMES):
             terms = codes * _power(base, prime, len(codes) + 1)[: len(codes)] % np.uint64(prime)
@@ -70,8 +85,25 @@ class PrefixHashes:
         return low
 
 
+def span_borders(codes: np.ndarray) -> np.ndarray:
+    """Where the spans of a text begin, and its end."""
+    hashes = code_hashes(codes, WINDOW)
+    beyond = np.full(REACH, np.iinfo(np.uint64).max, np.uint64)
+    least = padded = np.concatenate([beyond, hashes, beyond])
+    width = 1
+    while width < REACH:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    before, after = least[: len(hashes)], least[REACH + 1 :][: len(hashes)]
+    inside = padded[REACH : REACH + len(hashes)]
+    borders = np.concatenate([[0], np.flatnonzero((inside < before) & (inside <= after)), [len(codes)]])
+    pieces = -(-np.diff(borders) // LONGEST_SPAN)
+    place = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    return np.append(np.repeat(borders[:-1], pieces) + place * LONGEST_SPAN, len(codes))
+
+
 def text_fingerprint(text: str) -> str:
-    """``length-whole-beginnings-ends`` in hexadecimal."""
+    """``length-whole-beginnings-ends-spans`` in hexadecimal."""
     hashes = PrefixHashes(text)
     n = hashes.length
     lengths = LENGTHS[: np.searchsorted(LENGTHS, n)]
@@ -80,7 +112,11 @@ def text_fingerprint(text: str) -> str:
     whole, *kept = hashes.spans(begins, ends).tolist()
     short = "".join([f"{h % 16**DIGITS:0{DIGITS}x}" for h in kept])
     half = len(lengths) * DIGITS
-    return f"{n:x}-{whole:016x}-{short[:half]}-{short[half:]}"
+    borders = span_borders(hashes.codes)
+    spans = np.empty(len(borders) - 1, SPAN)
+    spans["length"] = np.diff(borders)
+    spans["hash"] = hashes.spans(borders[:-1], borders[1:]) % np.uint64(1 << 32)
+    return f"{n:x}-{whole:016x}-{short[:half]}-{short[half:]}-{spans.tobytes().hex()}"
 
 
 def _shared(a: str, b: str) -> int:
@@ -93,14 +129,21 @@ def _shared(a: str, b: str) -> int:
     return int(LENGTHS[low - 1]) if low else 0
 
 
+def _in_common_spans(a: str, b: str) -> int:
+    """Characters in the spans that both have, each as often as both have it."""
+    mine, theirs = (Counter([spans[i : i + SPAN_DIGITS] for i in range(0, len(spans), SPAN_DIGITS)]) for spans in (a, b))
+    return sum(int(span[:2], 16) * count for span, count in (mine & theirs).items())
+
+
 def fingerprint_likeness(a: str, b: str) -> float:
-    """Share of the longer text that both have in common at their beginning
-    and end, rounded down to the lengths kept; 1 only for equal texts."""
+    """Share of the longer text that is in common spans or, if that is more,
+    in the common beginning and end; 1 only for equal texts."""
     if a == b:
         return 1.0
-    (n, _, head, tail), (m, _, other_head, other_tail) = a.split("-"), b.split("-")
+    (n, _, head, tail, spans), (m, _, other_head, other_tail, other_spans) = a.split("-"), b.split("-")
     n, m = int(n, 16), int(m, 16)
-    return min(_shared(head, other_head) + _shared(tail, other_tail), n, m, max(n, m) - 1) / max(n, m)
+    shared = max(_in_common_spans(spans, other_spans), _shared(head, other_head) + _shared(tail, other_tail))
+    return min(shared, n, m, max(n, m) - 1) / max(n, m)
 
 
 def fingerprint(text: Column) -> Column:

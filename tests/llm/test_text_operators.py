@@ -80,6 +80,18 @@ def test_fingerprints_tell_shares_of_text():
     assert like("a", "aa") < 1
 
 
+def test_scattered_edits_cost_only_the_spans_they_touch():
+    chance = random.Random(6)
+    like = lambda x, y: fingerprints.fingerprint_likeness(fingerprints.text_fingerprint(x), fingerprints.text_fingerprint(y))
+    for size in (300, 30_000):
+        words = ["".join(chance.choices("abcdefgh", k=6)) for _ in range(size)]
+        edited = [*words[:3], "changed", *words[4:-4], "changed", *words[-3:]]
+        assert like(" ".join(words), " ".join(edited)) > 1 - 30 / size
+        assert like(" ".join(words), " ".join(words[size // 2 :] + words[: size // 2])) > 1 - 30 / size
+    run = "ab " * 20_000
+    assert like(run, "X" + run[:30_000] + "Y" + run[30_000:] + "Z") > 0.95
+
+
 def test_fingerprint_columns(odd_documents):
     made = odd_documents.select("text", fingerprints.fingerprint(F.col("text")).alias("f")).withColumn("same", fingerprints.likeness(F.col("f"), F.col("f")))
     rows = made.collect()
