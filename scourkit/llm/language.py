@@ -5,7 +5,7 @@ model does not know falls back to its character 4-grams, then to shorter ones
 until some are known. A text's score per language is the mean over its words.
 
 The model is fitted on a sample of labelled texts, at most about
-``per_language`` of each language, and keeps the ``most_terms`` commonest
+``per_language`` different ones of each language, and keeps the ``most_terms`` commonest
 words and n-grams, which bounds what is sent to the tasks.
 """
 
@@ -103,13 +103,14 @@ class LanguageModel:
 
 def fit(documents: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1000, most_terms: int = 100_000) -> LanguageModel:
     """Fit a model on the rows that have both a text and a language. The
-    sample follows a hash of the text, so the same rows give the same model."""
+    sample follows a hash of the text, so the same rows give the same model.
+    Copies of a text count once."""
     labelled = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r.lang: r["count"] for r in labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel({})
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -113,6 +113,16 @@ def test_language_of_known_and_unknown_words(spark, odd_documents):
         assert 0 <= row.score <= 1
 
 
+def test_copies_of_a_text_are_learned_once(spark):
+    # Made-up texts: one has far more copies than its language has other texts.
+    others = spark.range(300).select(F.concat(F.lit("hund katze "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"))
+    copies = spark.range(200_000).select(F.lit("immer gleich").alias("text"))
+    model = language.fit(others.union(copies).withColumn("lang", F.lit("de")), per_language=1000)
+    uses = np.exp(model.rates[:, 0] - model.rates[:, 0].min())
+    assert {"hund", "immer"} <= model.words.keys()
+    assert uses[model.words["hund"]] / uses[model.words["immer"]] == pytest.approx(300.1 / 1.1)
+
+
 def test_longer_n_grams_come_first():
     model = language.LanguageModel({(0, "cat"): {"en": 9}, (4, "cats"): {"de": 5}, (2, "ca"): {"en": 50}, (1, "z"): {"de": 1}})
     best = lambda word: model.languages[int(model.word_scores([word])[0].argmax())]
