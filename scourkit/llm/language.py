@@ -5,8 +5,9 @@ model does not know falls back to its character 4-grams, then to shorter ones
 until some are known. A text's score per language is the mean over its words.
 
 The model is fitted on a sample of labelled texts, at most about
-``per_language`` different ones of each language, and keeps the ``most_terms`` commonest
-words and n-grams, which bounds what is sent to the tasks.
+``per_language`` different ones of each language, and keeps ``most_terms``
+words and n-grams, which bounds what is sent to the tasks. These are the
+commonest of each language, equally many of all that have enough.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from scourkit.llm.common import WordTable, chunks, code_hashes, code_points, texts, word_grams
+from scourkit.operators.ranking import rank_within_groups
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 4
@@ -129,8 +131,9 @@ def fit(documents: DataFrame, text: str = "text", lang: str = "lang", per_langua
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.string(), pa.int64()))], ["lang", "size", "term", "n"])
 
     uses = sample.mapInArrow(count, "lang string, size int, term string, n long").groupBy("size", "term", "lang").agg(F.sum("n").alias("n"))
-    terms = uses.groupBy("size", "term").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("uses"), F.sum("n").alias("n"))
-    commonest = terms.orderBy(F.desc("n"), "size", "term").limit(most_terms)
+    ranked = rank_within_groups(uses.withColumn("key", F.struct("size", "term")), ["lang"], "n", "key", "place")
+    terms = ranked.groupBy("size", "term").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("uses"), F.min("place").alias("place"))
+    commonest = terms.orderBy("place", "size", "term").limit(most_terms)
     return LanguageModel({(r["size"], r.term): r.uses for r in commonest.select("uses", "term", "size").toLocalIterator()})
 
 

@@ -123,6 +123,15 @@ def test_copies_of_a_text_are_learned_once(spark):
     assert uses[model.words["hund"]] / uses[model.words["immer"]] == pytest.approx(300.1 / 1.1)
 
 
+def test_languages_with_few_texts_keep_their_terms(spark):
+    # Made-up texts: many in one language, one in the other, without a letter in common.
+    rows = [(f"{a}{b}{c} " * 3, "large") for a in "abcde" for b in "abcde" for c in "abcde"] + [("xyz zyx", "small")]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), most_terms=40)
+    assert sum(len(keys) for keys, _ in model.tables.values()) + len(model.words) == 40
+    assert {"xyz", "zyx"} <= model.words.keys()
+    assert [x[0] for x in model.identify(["xyz", "abc"])] == ["small", "large"]
+
+
 def test_longer_n_grams_come_first():
     model = language.LanguageModel({(0, "cat"): {"en": 9}, (4, "cats"): {"de": 5}, (2, "ca"): {"en": 50}, (1, "z"): {"de": 1}})
     best = lambda word: model.languages[int(model.word_scores([word])[0].argmax())]
