@@ -58,10 +58,11 @@ def host_edges(pages: DataFrame, host: str = "host", html: str = "html") -> Data
     return linked.union(steps).union(steps.select("b", "a")).groupBy("a", "b").agg(F.count("*").alias("links"))
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:
+def spread_trust(edges: DataFrame, seeds: DataFrame, tolerance: float = 1e-4, damping: float = 0.85) -> DataFrame:
     """``(host, trust, distrust)`` from ``seeds(host, allowed, blocked)``.
     Each kind of seed starts with a total of 1, split by page counts. What
-    reaches a host without onward edges ends there."""
+    reaches a host without onward edges ends there. Rounds go on until no host
+    is newly reached and three of them change less than ``tolerance`` in all."""
     ensure_checkpointing(edges.sparkSession)
     routes = edges.select(F.lit("trust").alias("kind"), F.col("a").alias("host"), F.col("b").alias("to"), "links")
     routes = routes.union(edges.select(F.lit("distrust"), "b", "a", "links"))
@@ -70,12 +71,17 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = 10, damping:
     start = seeds.select(F.lit("trust").alias("kind"), "host", F.col("allowed").alias("pages")).union(seeds.select(F.lit("distrust"), "host", "blocked")).where("pages > 0")
     start = start.join(start.groupBy("kind").agg(F.sum("pages").alias("all")), "kind").select("kind", "host", (F.col("pages") / F.col("all")).alias("mass")).checkpoint()
     kept = start.withColumn("mass", F.col("mass") * (1 - damping))
-    mass = start
-    for done in range(1, rounds + 1):
-        moved = mass.join(routes, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("mass") * F.col("part")).alias("mass"))
-        mass = kept.union(moved).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
-        if done % 3 == 0:
-            mass = mass.checkpoint()
+    mass, reached, change = start, 1, 1.0
+    while reached or change >= tolerance:
+        before = mass.select("kind", "host", F.lit(0.0).alias("mass"), F.col("mass").alias("before"))
+        for _ in range(3):
+            moved = mass.join(routes, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("mass") * F.col("part")).alias("mass"))
+            parts = kept.union(moved)
+            mass = parts.groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
+        compared = parts.withColumn("before", F.lit(None).cast("double")).union(before)
+        mass = compared.groupBy("kind", "host").agg(F.sum("mass").alias("mass"), F.sum("before").alias("before")).checkpoint()
+        difference = F.abs(F.col("mass") - F.coalesce("before", F.lit(0.0)))
+        reached, change = mass.agg(F.count_if(F.col("before").isNull()), F.coalesce(F.sum(difference), F.lit(0.0))).first()
     return mass.groupBy("host").agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "trust", F.col("mass"))), F.lit(0.0)).alias("trust"),
         F.coalesce(F.sum(F.when(F.col("kind") == "distrust", F.col("mass"))), F.lit(0.0)).alias("distrust"),

@@ -201,11 +201,19 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert by_host["friend.net"].trust > 0 == by_host["friend.net"].distrust and by_host["farm.net"].distrust > 0
     plain = spread_by_hand({("a", "b"): 1, ("b", "c"): 2, ("b", "a"): 1}, {"a": 1.0})
     edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("b", "a", 1)], "a string, b string, links long")
-    trust = {r.host: r.trust for r in urls.spread_trust(edges, spark.createDataFrame([("a", 3, 0)], "host string, allowed long, blocked long")).collect()}
+    trust = {r.host: r.trust for r in urls.spread_trust(edges, spark.createDataFrame([("a", 3, 0)], "host string, allowed long, blocked long"), tolerance=1e-9).collect()}
     assert trust == pytest.approx(plain)
 
 
-def spread_by_hand(links, start, rounds=10, damping=0.85):
+def test_distrust_reaches_hosts_many_links_away(spark):
+    # Made-up hosts: each links to the next only, the last to a blocked one.
+    hosts = [f"far{i}.net" for i in range(14)] + ["bad.com"]
+    pages = [(f"http://{a}/", f'<a href="http://{b}/">text</a>') for a, b in zip(hosts, hosts[1:])] + [("http://bad.com/de/", "")]
+    found = urls.judge_urls(spark.createDataFrame(pages, "url string, html string"), URL_RULES).collect()
+    assert {r.host: r.verdict for r in found} == dict.fromkeys(hosts, "block")
+
+
+def spread_by_hand(links, start, rounds=200, damping=0.85):
     total, mass = Counter(), dict(start)
     for (a, _), n in links.items():
         total[a] += n
