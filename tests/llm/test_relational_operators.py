@@ -213,6 +213,23 @@ def test_distrust_reaches_hosts_many_links_away(spark):
     assert {r.host: r.verdict for r in found} == dict.fromkeys(hosts, "block")
 
 
+def test_rounds_have_a_bound_on_a_long_chain_of_hosts(spark, monkeypatch):
+    stored = []
+    keep = urls.few_parts
+    monkeypatch.setattr(urls, "few_parts", lambda rows: stored.append(1) or keep(rows))
+    edges = spark.range(3000).selectExpr("'h' || id as a", "'h' || (id + 1) as b", "1L as links")
+    found = {r.host: r for r in urls.spread_trust(edges, spark.createDataFrame([("h0", 1, 0), ("h3000", 0, 1)], "host string, allowed long, blocked long")).collect()}
+    assert len(stored) <= 17
+    assert found["h40"].trust == pytest.approx(0.15 * 0.85**40) and "h500" not in {h for h, r in found.items() if r.trust > 0}
+    assert found["h2960"].distrust == pytest.approx(0.15 * 0.85**40)
+
+
+def test_names_below_shared_domains_are_strangers(spark):
+    pages = [(h, None) for h in ("a.github.io", "b.github.io", "www.shop.example.org", "x.co.uk")]
+    edges = urls.host_edges(spark.createDataFrame(pages, "host string, html string")).collect()
+    assert {(r.a, r.b) for r in edges} == {("www.shop.example.org", "shop.example.org"), ("shop.example.org", "www.shop.example.org"), ("shop.example.org", "example.org"), ("example.org", "shop.example.org")}
+
+
 def spread_by_hand(links, start, rounds=200, damping=0.85):
     total, mass = Counter(), dict(start)
     for (a, _), n in links.items():
