@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scourkit.llm import bpe, chat, exact, fingerprints, language, mixing, quality, sharding, simhash, urls
+from scourkit.llm import bpe, chat, exact, fingerprints, language, mixing, negatives, quality, repair, sharding, simhash, urls, webpages
 from scourkit.llm.common import word_count
 from scourkit.sources.tables import read_table
 
@@ -128,3 +128,43 @@ def corpus_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> Dat
     slim = documents.select("doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     placed = sharding.assign_shards(slim, shards)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    pages = read_table(spark, tables_dir, "pages", ["page_id", "url", "html"])
+    found = pages.select("page_id", "url", webpages.extract_text(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for one row of ``vectors(vec_id, embedding, label)`` in
+    a hundred."""
+    return negatives.mine_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and the cheapest repair of each of ``conversations(conv_id)``,
+    also of those without ``turns``; the repaired turns as a digest."""
+    repaired = repair.repair_conversations(turns)
+    numbers = F.filter("turns.turn", lambda t: t.isNotNull())
+    initials = F.transform("turns.role", lambda r: F.substring(r, 1, 1))
+    pairs = F.zip_with(F.slice(initials, 1, F.size("turns") - 1), F.slice(initials, 2, F.size("turns")), lambda a, b: F.concat(a, b))
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    digests = repaired.select(
+        "conv_id",
+        (F.array_max(numbers) - F.array_min(numbers) + 1 - F.size(F.array_distinct(numbers))).alias("gaps"),
+        *[F.size(F.filter("faults", lambda f: f == name)).alias(name) for name in ("blank", "duplicate", "truncated")],
+        F.size(F.filter(pairs, lambda p: ~p.isin("su", "ua", "au"))).alias("illegal"),
+        "cost",
+        "audit",
+        F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"),
+    )
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    joined = conversations.select(F.col("conv_id").alias("id")).distinct().join(digests, F.col("id").eqNullSafe(F.col("conv_id")), "left")
+    return joined.select(
+        F.col("id").alias("conv_id"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
