@@ -41,6 +41,7 @@ from scourkit.operators.relational import (
     leader_key,
 )
 from scourkit.operators.sampling import stratified_sample
+from scourkit.operators.typos import typo_groups
 from scourkit.session import output_dir
 from scourkit.sources.files import read_parquet, write_parquet
 from scourkit.sources.tables import POSTINGS_TEXT_SCHEMA, read_table
@@ -365,6 +366,17 @@ def company_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(F.col("clean").alias("Company"), "variants", "rows", F.col("_top.raw").alias("top_raw"))
 
 
+def company_typo_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company names that differ by a typing error, directly or through other
+    names, with the commonest name of their group. Case doesn't matter."""
+    rows = _postings(spark, tables_dir, ["posting_id", "Company"]).where("Company is not null")
+    names = rows.groupBy(fold_text("Company").alias("Company")).agg(F.countDistinct("posting_id").alias("postings"))
+    names = names.withColumn("name", F.lower("Company"))
+    grouped = names.join(typo_groups(names.select("name").distinct(), "name"), "name")
+    commonest = grouped.groupBy("root").agg(F.min(F.struct((-F.col("postings")).alias("less"), "Company"))["Company"].alias("group_name"))
+    return grouped.join(commonest, "root").select("Company", "group_name", "postings")
+
+
 def title_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folded titles with two or more distinct case-kept spellings."""
     df = _postings(spark, tables_dir, ["JobTitle"]).where(F.col("JobTitle").isNotNull())

@@ -9,6 +9,7 @@ Job functions take ``(spark, tables_dir)`` and return a lazy DataFrame.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from scourkit.functions.counts import count_or_null
 from scourkit.functions.text import fold_text, strip_newlines
 from scourkit.operators.nulls import drop_null_subset
+from scourkit.operators.running import running
 from scourkit.plans.postings import count_null_sql, fold_sql, link_key
 from scourkit.sources.tables import read_table
 
@@ -45,13 +47,40 @@ def openings(sightings: DataFrame, job: Sequence[str], gap_days: int = 30) -> Da
     )
 
 
+def all_openings(spark: SparkSession, tables_dir: str, gap_days: int) -> DataFrame:
+    rows = drop_null_subset(read_table(spark, tables_dir, "postings", ["posting_id", *JOB, "scraped_at"]), JOB)
+    seen = rows.select("posting_id", *[fold_text(c).alias(c) for c in JOB], F.col("scraped_at").alias("seen_at")).distinct()
+    return openings(seen, JOB, gap_days)
+
+
 def job_openings(spark: SparkSession, tables_dir: str, gap_days: int = 30) -> DataFrame:
     """When each job was advertised: a job not seen for more than
     ``gap_days`` counts as opened anew. Jobs are equal if their title,
     company and location are, after folding clean-up."""
-    rows = drop_null_subset(read_table(spark, tables_dir, "postings", ["posting_id", *JOB, "scraped_at"]), JOB)
-    seen = rows.select("posting_id", *[fold_text(c).alias(c) for c in JOB], F.col("scraped_at").alias("seen_at")).distinct()
-    return openings(seen, JOB, gap_days)
+    return all_openings(spark, tables_dir, gap_days)
+
+
+def most_at_once(periods: DataFrame, group: str, start: str, end: str) -> DataFrame:
+    """Per ``group``: how many ``periods`` it has, the most that hold at the
+    same moment (``peak``), and the first such moment (``peak_from``). A period
+    includes its start and end.
+
+    Starts count +1 and ends -1; their running sum is the number that hold.
+    Those of one moment are added up first, starts before ends."""
+    changes = F.array(F.struct(F.col(start).alias("at"), F.lit(1).alias("change")), F.struct(F.col(end).alias("at"), F.lit(-1).alias("change")))
+    moments = periods.select(group, F.inline(changes)).groupBy(group, "at", (F.col("change") < 0).alias("ends")).agg(F.sum("change").alias("change"))
+    held = running(moments.withColumn("held", F.col("change")), [group], ["at", "ends"], "held", F.sum, operator.add)
+    best = F.min(F.struct((-F.col("held")).alias("less"), F.col("at")))
+    return held.where("not ends").groupBy(group).agg(F.sum("change").alias("periods"), best.alias("best")).select(
+        group, "periods", (-F.col("best.less")).alias("peak"), F.col("best.at").alias("peak_from")
+    )
+
+
+def peak_open_jobs(spark: SparkSession, tables_dir: str, gap_days: int = 30) -> DataFrame:
+    """The most jobs each company had open at the same time, and when it first
+    had that many. Jobs open and close as in :func:`job_openings`."""
+    jobs = all_openings(spark, tables_dir, gap_days)
+    return most_at_once(jobs, "Company", "first_seen", "last_seen").withColumnRenamed("periods", "openings")
 
 
 def merge_runs(rows: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -101,6 +130,17 @@ numbered AS (
 SELECT JobTitle, Company, Location, opening, min(t) AS first_seen, max(t) AS last_seen, count(*)::BIGINT AS postings
 FROM numbered GROUP BY ALL"""
 
+PEAK_OPEN_JOBS_SQL = f"""
+WITH jobs AS ({JOB_OPENINGS_SQL}),
+changes AS (
+  SELECT Company, first_seen AS t, false AS ends, 1 AS change FROM jobs UNION ALL SELECT Company, last_seen, true, -1 FROM jobs),
+held AS (
+  SELECT Company, t, sum(change) OVER (PARTITION BY Company ORDER BY t, ends RANGE UNBOUNDED PRECEDING) AS n FROM
+  (SELECT Company, t, ends, sum(change) AS change FROM changes GROUP BY ALL))
+SELECT Company, (SELECT count(*) FROM jobs j WHERE j.Company = h.Company)::BIGINT AS openings,
+       max(n)::BIGINT AS peak, arg_max(t, (n, -epoch_us(t))) AS peak_from
+FROM held h GROUP BY Company"""
+
 POSTING_LINK_HISTORY_SQL = f"""
 WITH seen AS (
   SELECT DISTINCT string_split(Link, '?')[1] AS link_key, posting_id, scraped_at AS t,
