@@ -11,13 +11,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scourkit.plans import catalog, postings, shoppers, subtitles, vehicles
+from scourkit.plans import catalog, events, postings, shoppers, sightings, subtitles, vehicles
+from scourkit.streaming import events as event_streams
 from scourkit.streaming import postings as postings_streams
 from scourkit.streaming import tables as table_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (postings, subtitles, vehicles, shoppers, catalog, postings_streams, table_streams)
+_MODULES = (postings, sightings, subtitles, vehicles, shoppers, catalog, events, postings_streams, table_streams, event_streams)
 
 
 def _is_job(fn: object, module: object) -> bool:

@@ -9,6 +9,7 @@ Job functions take ``(spark, tables_dir)`` and return a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 import operator
 from collections.abc import Sequence
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from scourkit.functions.counts import count_or_null
 from scourkit.functions.text import fold_text, strip_newlines
 from scourkit.operators.nulls import drop_null_subset
+from scourkit.operators.periods import number_periods, stretch_of
 from scourkit.operators.running import running
 from scourkit.plans.postings import count_null_sql, fold_sql, link_key
 from scourkit.sources.tables import read_table
@@ -28,21 +30,19 @@ JOB = ["JobTitle", "Company", "Location"]
 def openings(sightings: DataFrame, job: Sequence[str], gap_days: int = 30) -> DataFrame:
     """Per job, each period in which ``sightings`` (``seen_at`` and the job's
     columns, each sighting once) are at most ``gap_days`` apart.
-
-    Sightings within ``gap_days`` consecutive calendar days can never be
-    further apart than that, so each such stretch becomes one row before
-    neighbouring ones are compared.
     """
-    stretch = F.floor(F.date_diff(F.to_date("seen_at"), F.lit("1970-01-01").cast("date")) / gap_days)
-    stretches = sightings.groupBy(*job, stretch.alias("stretch")).agg(
+    gap = dt.timedelta(days=gap_days)
+    stretches = sightings.groupBy(*job, stretch_of("seen_at", gap).alias("stretch")).agg(
         F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"), F.count("*").alias("postings")
     )
-    in_order = Window.partitionBy(*job).orderBy("stretch")
-    pause = F.col("first_seen") - F.lag("last_seen").over(in_order)
-    started = stretches.withColumn("new", F.coalesce(pause > F.make_dt_interval(F.lit(gap_days)), F.lit(True)).cast("int"))
+    return join_stretches(stretches, job, gap)
+
+
+def join_stretches(stretches: DataFrame, job: Sequence[str], gap: dt.timedelta) -> DataFrame:
+    """The same from sightings already counted per stretch of time."""
     return (
-        started.withColumn("opening", F.sum("new").over(in_order).cast("int"))
-        .groupBy(*job, "opening")
+        number_periods(stretches, job, gap)
+        .groupBy(*job, F.col("period").cast("int").alias("opening"))
         .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("postings").alias("postings"))
     )
 

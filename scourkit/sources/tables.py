@@ -76,7 +76,19 @@ SUBTITLE_SCHEMA = T.StructType(
     ]
 )
 
+EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
+    "events": EVENT_SCHEMA,
     "postings": POSTINGS_SCHEMA,
     "vehicles": VEHICLE_SCHEMA,
     "shoppers": SHOPPER_SCHEMA,

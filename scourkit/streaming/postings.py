@@ -9,15 +9,18 @@ there a record more than ``LATENESS`` behind the newest one is too late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scourkit.functions.counts import count_or_null
 from scourkit.functions.text import fold_text
-from scourkit.plans.postings import LATEST_POSTING_PER_LINK_SQL, latest_per_link
+from scourkit.operators.periods import stretch_of, utc_time
+from scourkit.plans.postings import LATEST_POSTING_PER_LINK_SQL, latest_per_link, link_key
+from scourkit.plans.sightings import join_stretches
 from scourkit.streaming.common import (
-    event_time,
     read_latest,
     run_to_end,
     stream_dirs,
@@ -32,7 +35,7 @@ POSTING_COLUMNS = ["posting_id", "JobTitle", "Company", "Location", "CompanyRevi
 def distinct_records(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Each scrape record once, with its event time in ``_event``; with
     ``lateness``, ids are forgotten and records refused after that long."""
-    timed = stream.withColumn("_event", event_time("scraped_at"))
+    timed = stream.withColumn("_event", utc_time("scraped_at"))
     if lateness:
         timed = timed.withWatermark("_event", lateness)
     return timed.dropDuplicates(["posting_id", "_event"])
@@ -166,6 +169,43 @@ def postings_stream_upsert(spark: SparkSession, tables_dir: str, state: str | No
     return read_latest(spark, out, ["link_key"])
 
 
+# ---------------------------------------------------------------- expired links
+
+SILENCE = dt.timedelta(days=30)
+
+
+def start_link_sightings(stream: DataFrame, out: str, checkpoint: str, silence: dt.timedelta = SILENCE, available_now: bool = True) -> StreamingQuery:
+    """Count each link's sightings per stretch of time. Records without a link
+    are counted too, since they tell how far the feed has come."""
+    sightings = distinct_records(stream).groupBy(link_key().alias("link_key"), stretch_of("scraped_at", silence).alias("stretch"))
+    w = (
+        sightings.agg(F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen"), F.count("*").alias("postings"))
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: write_keyed_batch(df, out, batch_id, ["link_key", "stretch"]))
+    )
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def read_expired_links(spark: SparkSession, out: str, silence: dt.timedelta = SILENCE) -> DataFrame:
+    """Every expiry by the records that have arrived so far: a link expires
+    when nobody sees it for more than ``silence``. A late record can disprove
+    an expiry, which is then gone from the next reading."""
+    seen = read_latest(spark, out, ["link_key", "stretch"])
+    periods = join_stretches(seen.where("link_key is not null"), ["link_key"], silence)
+    returned = F.lead("opening").over(Window.partitionBy("link_key").orderBy("opening")).isNotNull()
+    expired = periods.withColumn("returned", returned).where(F.col("returned") | (seen.select(F.max("last_seen")).scalar() - F.col("last_seen") > F.lit(silence)))
+    return expired.select("link_key", "last_seen", (F.col("last_seen") + F.lit(silence)).alias("expired_at"), F.col("postings").alias("sightings"))
+
+
+def expired_links_stream(spark: SparkSession, tables_dir: str, silence: dt.timedelta = SILENCE, state: str | None = None) -> DataFrame:
+    """Run the link stream over ``postings`` and return the links that were
+    not seen for more than ``silence``."""
+    out, ckpt = stream_dirs(spark, "expired_links_stream", state)
+    run_to_end(start_link_sightings(stream_table(spark, tables_dir, "postings"), out, ckpt, silence))
+    return read_expired_links(spark, out, silence)
+
+
 # ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over a view named ``postings``: the tables each stream
 # must hold once it has consumed the whole table.
@@ -192,3 +232,13 @@ FROM r GROUP BY 1"""
 POSTINGS_STREAM_COMPANY_TOTALS_SQL = _company_totals_sql()
 
 POSTINGS_STREAM_UPSERT_SQL = LATEST_POSTING_PER_LINK_SQL
+
+EXPIRED_LINKS_STREAM_SQL = """
+WITH seen AS (SELECT DISTINCT posting_id, string_split(Link, '?')[1] AS link_key, scraped_at AS t FROM postings WHERE Link IS NOT NULL),
+steps AS (SELECT *, lead(t) OVER w AS following, row_number() OVER w AS n FROM seen WINDOW w AS (PARTITION BY link_key ORDER BY t, posting_id)),
+ends AS (
+  SELECT link_key, t, n FROM steps
+  WHERE coalesce(following, (SELECT max(scraped_at) FROM postings)) - t > INTERVAL 30 DAY)
+SELECT link_key, t AS last_seen, t + INTERVAL 30 DAY AS expired_at,
+       (n - coalesce(lag(n) OVER (PARTITION BY link_key ORDER BY n), 0))::BIGINT AS sightings
+FROM ends"""

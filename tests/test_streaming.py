@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scourkit.plans.catalog import apply_null_policy
 from scourkit.plans.postings import latest_per_link
+from scourkit.streaming import events as se
 from scourkit.streaming import postings as sp
 from scourkit.streaming import tables as st
 from scourkit.streaming.common import read_latest, run_to_end, stream_table
@@ -194,3 +195,30 @@ def test_a_half_written_snapshot_is_not_read(spark, scratch):
     # Made-up remains of a snapshot whose writer stopped before it was logged.
     spark.createDataFrame([(0, 0)], "k long, v long").write.parquet(f"{out}_snapshots/upto=2")
     assert read_latest(spark, out, ["k"]).count() == 3
+
+
+def test_expired_links_are_corrected_by_late_records(spark, scratch):
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    day = lambda n: T0 + dt.timedelta(days=n)
+    # Made-up sightings: link 1 pauses for 40 days until a late record closes the gap; 30 days exactly are no expiry.
+    first = [posting(1, "A", None, "job/1?a", day(0)), posting(2, "A", None, "job/1", day(40)), posting(3, "A", None, "job/2", day(10))]
+    later = [posting(4, "A", None, "job/1?b", day(15)), posting(1, "A", None, "job/1?a", day(0)), posting(5, None, None, None, day(70)), posting(6, "A", None, "job/3", day(40))]
+    run_in_steps(spark, src, sp.start_link_sightings, [first], "postings", SCHEMAS["postings"], out, ckpt)
+    assert rows_of(sp.read_expired_links(spark, out).collect()) == rows_of([("job/1", day(0), day(30), 1)])
+    drop_file(src, "postings", 1, later, SCHEMAS["postings"])
+    run_to_end(sp.start_link_sightings(stream_table(spark, src, "postings"), out, ckpt))
+    assert rows_of(sp.read_expired_links(spark, out).collect()) == rows_of([("job/2", day(10), day(40), 1)])
+
+
+def test_late_events_join_visits(spark, scratch):
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    event = lambda i, user, minutes: {"event_id": i, "user_id": user, "ts": None if minutes is None else T0 + dt.timedelta(minutes=minutes)}
+    # Made-up events: the late one at minute 50 joins the visits at 20 and 80; id 2 comes twice within one visit.
+    batches = [[event(1, 7, 0), event(2, 7, 20), event(3, 7, 80)], [event(4, 7, 50), event(2, 7, 45), event(1, 7, 0)], [event(5, 7, 111), event(6, None, 1), event(7, 8, None), event(8, 8, 3)]]
+    run_in_steps(spark, src, se.start_visits, batches[:1], "events", SCHEMAS["events"], out, ckpt)
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    assert rows_of(se.read_visits(spark, out).collect()) == rows_of([(7, at(0), at(20), 2), (7, at(80), at(80), 1)])
+    for i in (1, 2):
+        drop_file(src, "events", i, batches[i], SCHEMAS["events"])
+        run_to_end(se.start_visits(stream_table(spark, src, "events"), out, ckpt))
+    assert rows_of(se.read_visits(spark, out).collect()) == rows_of([(7, at(0), at(80), 4), (7, at(111), at(111), 1), (8, at(3), at(3), 1)])
