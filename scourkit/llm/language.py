@@ -5,9 +5,9 @@ model does not know falls back to its character 4-grams, then to shorter ones
 until some are known. A text's score per language is the mean over its words.
 
 The model is fitted on a sample of labelled texts, at most about
-``per_language`` different ones of each language, and keeps ``most_terms``
-words and n-grams, which bounds what is sent to the tasks. These are the
-commonest of each language, equally many of all that have enough.
+``per_language`` different ones of each language. It keeps the
+``terms_per_language`` commonest words and n-grams of each, so what is sent to
+the tasks grows with the number of languages only.
 """
 
 from __future__ import annotations
@@ -18,13 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from scourkit.llm.common import WordTable, chunks, code_hashes, code_points, texts, word_grams
+from scourkit.llm.common import WordTable, chunks, code_hashes, code_points, free_name, texts, word_grams
 from scourkit.operators.ranking import rank_within_groups
 
+# Letters, and number signs such as "½", which are told apart per word.
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 4
 #: Stands for texts without letters.
@@ -35,7 +36,12 @@ FULL_EVIDENCE = 20
 
 def words(text: str) -> Counter[str]:
     """Runs of letters in lower case, with their counts."""
-    return Counter(WORD.findall(text.lower()))
+    found = Counter(WORD.findall(text.lower()))
+    for word in [w for w in found if not w.isalpha()]:
+        uses = found.pop(word)
+        for part in "".join([c if c.isalpha() else " " for c in word]).split():
+            found[part] += uses
+    return found
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -103,7 +109,7 @@ class LanguageModel:
         return self.languages[best], float(odds[best] / odds.sum())
 
 
-def fit(documents: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1000, most_terms: int = 100_000) -> LanguageModel:
+def fit(documents: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1000, terms_per_language: int = 50_000) -> LanguageModel:
     """Fit a model on the rows that have both a text and a language. The
     sample follows a hash of the text, so the same rows give the same model.
     Copies of a text count once."""
@@ -133,23 +139,25 @@ def fit(documents: DataFrame, text: str = "text", lang: str = "lang", per_langua
     uses = sample.mapInArrow(count, "lang string, size int, term string, n long").groupBy("size", "term", "lang").agg(F.sum("n").alias("n"))
     ranked = rank_within_groups(uses.withColumn("key", F.struct("size", "term")), ["lang"], "n", "key", "place")
     terms = ranked.groupBy("size", "term").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("uses"), F.min("place").alias("place"))
-    commonest = terms.orderBy("place", "size", "term").limit(most_terms)
+    commonest = terms.where(F.col("place") < terms_per_language)
     return LanguageModel({(r["size"], r.term): r.uses for r in commonest.select("uses", "term", "size").toLocalIterator()})
 
 
-def identify(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``documents`` with ``lang_pred`` and ``score`` (0 to 1). A text that is
-    null or has no letters gets ``und`` and 0."""
-    sent = documents.sparkSession.sparkContext.broadcast(model)
+def guess(text: Column, model: LanguageModel) -> Column:
+    """Column expression: struct of a text's ``lang_pred`` and ``score`` (0 to
+    1). A text that is null or has no letters gets ``und`` and 0."""
+    sent = SparkSession.active().sparkContext.broadcast(model)
 
     @arrow_udf("lang_pred string, score double")
-    def guess(column: pa.Array) -> pa.Array:
+    def guessed(column: pa.Array) -> pa.Array:
         found = [f for part in chunks(texts(column), 1 << 20) for f in sent.value.identify(part)]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
 
-    return _with_struct(documents, guess(F.col(text)), ("lang_pred", "score"))
+    return guessed(text)
 
 
-def _with_struct(documents: DataFrame, made: Column, fields: tuple[str, ...]) -> DataFrame:
-    kept = documents.drop(*fields)
-    return kept.withColumn("_made", made).select(*kept.columns, *[F.col("_made")[f].alias(f) for f in fields])
+def identify(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """``documents`` with ``lang_pred`` and ``score``, see :func:`guess`."""
+    made = free_name(documents, "made")
+    kept = documents.drop("lang_pred", "score")
+    return kept.withColumn(made, guess(F.col(text), model)).select(*kept.columns, f"{made}.*")

@@ -59,7 +59,7 @@ def count_copies(
     others of its source; a source without any words is not drawn from. The
     same rows give the same copies."""
     ensure_checkpointing(documents.sparkSession)
-    lane, name = free_name(documents, "lane"), free_name(documents, "source_key")
+    lane, name, each, earlier, start = (free_name(documents, c) for c in ("lane", "source_key", "each", "earlier", "start"))
     # Null sorts after every name: "0..." before "1".
     dealt = documents.withColumns({
         name: F.coalesce(F.concat(F.lit("0"), F.col(source)), F.lit("1")),
@@ -74,12 +74,12 @@ def count_copies(
         F.col("lane").alias(lane),
         "source_size",
         "target",
-        F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)).alias("_each"),
-        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_before"),
-        offset.alias("_offset"),
+        F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)).alias(each),
+        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias(earlier),
+        offset.alias(start),
     )
-    place = F.row_number().over(Window.partitionBy(name, lane).orderBy(size, key)) + F.col("_before")
-    crossed = F.floor(F.col("_offset") + F.col("_each") * place) - F.floor(F.col("_offset") + F.col("_each") * (place - 1))
+    place = F.row_number().over(Window.partitionBy(name, lane).orderBy(size, key)) + F.col(earlier)
+    crossed = F.floor(F.col(start) + F.col(each) * place) - F.floor(F.col(start) + F.col(each) * (place - 1))
     kept = [c for c in documents.columns if c.lower() not in ("source_size", "target", "copies")]
     return dealt.drop("source_size", "target", "copies").join(begins, [name, lane]).select(*kept, "source_size", "target", crossed.alias("copies"))
 

@@ -1,8 +1,10 @@
 """Operators that look at one text at a time, against plain versions."""
 
 import hashlib
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -126,12 +128,47 @@ def test_copies_of_a_text_are_learned_once(spark):
 def test_languages_with_few_texts_keep_their_terms(spark):
     # Made-up texts: many in one language, one in the other, without a letter in common.
     rows = [(f"{a}{b}{c} " * 3, "large") for a in "abcde" for b in "abcde" for c in "abcde"] + [("xyz zyx", "small")]
-    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), most_terms=40)
-    assert sum(len(keys) for keys, _ in model.tables.values()) + len(model.words) == 40
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), terms_per_language=20)
+    assert sum(len(keys) for keys, _ in model.tables.values()) + len(model.words) == 39
     assert {"xyz", "zyx"} <= model.words.keys()
     assert [x[0] for x in model.identify(["xyz", "abc"])] == ["small", "large"]
 
 
+def plain_language(rows, text):
+    """Best language of a text by counting terms anew for every look-up."""
+    letters = lambda t: "".join(c if c.isalpha() else " " for c in t.lower()).split()
+    parts = lambda w, size: [w] if not size else [f"_{w}_"[i : i + size] for i in range(len(w) + 3 - size)]
+    uses = {size: {lang: Counter(p for t, found in rows if found == lang for w in letters(t) for p in parts(w, size)) for lang in dict(map(reversed, rows))} for size in range(5)}
+    total = {lang: 0.0 for lang in uses[0]}
+    for word in letters(text):
+        for size in (0, 4, 3, 2, 1):
+            terms = set().union(*uses[size].values())
+            known = [p for p in parts(word, size) if p in terms]
+            if known:
+                for lang, found in uses[size].items():
+                    everything = 1 + sum(found.values()) + 0.1 * len(terms)
+                    total[lang] += sum(math.log((found[p] + 0.1) / everything) for p in known) / len(known)
+                break
+    count = len(letters(text))
+    odds = {lang: math.exp((x - max(total.values())) / count * min(count, 20)) for lang, x in total.items()}
+    best = max(odds, key=odds.get)
+    return best, odds[best] / sum(odds.values())
+
+
+def test_scores_equal_those_of_a_plain_version(spark):
+    rows = [(text, lang) for lang, text in SENTENCES.items()]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    for text in ("The dogs run", "freunde, katzen! xyzzy", "½chien² chats Ⅷ dog", "q"):
+        lang, score = model.identify([text])[0]
+        assert (lang, score) == (plain_language(rows, text)[0], pytest.approx(plain_language(rows, text)[1]))
+
+
+@pytest.mark.parametrize("text", ["²", "½ ¾", "① ②", "Ⅷ", "٣", "__", "😀"])
+def test_numbers_are_no_letters(text):
+    model = language.LanguageModel({(0, "cat"): {"en": 9}, (1, "c"): {"en": 9}})
+    assert model.identify([text]) == [("und", 0.0)]
+
+
 def test_longer_n_grams_come_first():
     model = language.LanguageModel({(0, "cat"): {"en": 9}, (4, "cats"): {"de": 5}, (2, "ca"): {"en": 50}, (1, "z"): {"de": 1}})
     best = lambda word: model.languages[int(model.word_scores([word])[0].argmax())]
