@@ -21,8 +21,7 @@ LEAST_CERTAIN = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those of no language in particular."""
-    scored = language.identify(docs.select("*", F.col("text").alias("_text")), language.fit(docs), "_text")
-    return scored.where(F.col("score") >= LEAST_CERTAIN).select(*docs.columns)
+    return docs.where(language.guess(F.col("text"), language.fit(docs))["score"] >= LEAST_CERTAIN)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
