@@ -5,10 +5,13 @@ Job functions take ``(spark, tables_dir)`` and return a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scourkit.operators.running import asof_join
+from scourkit.session import run_dir
 from scourkit.sources.tables import read_table
 
 
@@ -30,6 +33,42 @@ def last_action_before_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- reach
+
+SPANS = (1, 7, 28)
+#: Sketches have 2^14 cells: a relative standard error below 1 %.
+SKETCH_BITS = 14
+
+
+def write_daily_users(events: DataFrame, out: str) -> None:
+    """Add a sketch of each day's users to the table at ``out``. Later
+    deliveries may add to the same days; users in several count once."""
+    known = events.where("ts is not null and user_id is not null")
+    daily = known.groupBy(F.to_date("ts").alias("day")).agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
+    daily.write.mode("append").parquet(out)
+
+
+def read_reach(spark: SparkSession, out: str, spans: Sequence[int] = SPANS) -> DataFrame:
+    """From the first stored day to the last: the estimated number of
+    different users in each of ``spans``, days that end with that day."""
+    daily = spark.read.parquet(out)
+    last = daily.select(F.max("day")).scalar()
+    ends = F.explode(F.sequence("day", F.least(F.date_add("day", F.col("days") - 1), last)))
+    within = daily.withColumn("days", F.explode(F.array(*[F.lit(n) for n in spans]))).select(ends.alias("end"), "days", "users")
+    reached = within.groupBy("end", "days").agg(F.hll_sketch_estimate(F.hll_union_agg("users")).cast("double").alias("users"))
+    calendar = daily.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null").select(F.explode(F.sequence("a", "b")).alias("end"))
+    every = calendar.withColumn("days", F.explode(F.array(*[F.lit(n) for n in spans])))
+    return every.join(reached, ["end", "days"], "left").select(F.col("end").alias("day"), "days", F.coalesce("users", F.lit(0.0)).alias("users"))
+
+
+def reach_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users active in the 1, 7 and 28 days up to every day, estimated from
+    stored daily sketches instead of all events."""
+    out = run_dir(spark, "reach_by_period")
+    write_daily_users(read_table(spark, tables_dir, "events", ["ts", "user_id"]), out)
+    return read_reach(spark, out)
+
+
 # ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over a view named ``events``.
 

@@ -366,6 +366,18 @@ def company_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(F.col("clean").alias("Company"), "variants", "rows", F.col("_top.raw").alias("top_raw"))
 
 
+def review_totals_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review totals and rows per company, location and month, with every
+    subtotal; a column that is summed over is NULL. A posting belongs to the
+    month of its first scrape. The finest totals are computed first, so the
+    subtotals are made of few rows."""
+    cleaned = clean_postings(_postings(spark, tables_dir, [*REPORT_FIELDS, "scraped_at"]), "fold", keep_review_text=False)
+    rows = cleaned.groupBy("JobTitle", "Company", "Location", "reviews").agg(F.to_date(F.date_trunc("month", F.min("scraped_at"))).alias("month"))
+    by = ["Company", "Location", "month"]
+    finest = rows.groupBy(*by).agg(F.sum(F.col("reviews").cast("bigint")).alias("reviews_sum"), F.count("*").alias("postings"))
+    return finest.cube(*by).agg(F.sum("reviews_sum").alias("reviews_sum"), F.sum("postings").alias("postings"))
+
+
 def company_typo_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company names that differ by a typing error, directly or through other
     names, with the commonest name of their group. Case doesn't matter."""
@@ -681,3 +693,13 @@ a AS (SELECT link_key,
       FROM k GROUP BY link_key)
 SELECT link_key, l.posting_id, l.JobTitle, l.Company, l.Location, l.CompanyReviews, l.scraped_at,
        first_seen, scrapes FROM a"""
+
+
+REVIEW_TOTALS_CUBE_SQL = f"""
+WITH clean AS (
+  SELECT {fold_sql('JobTitle')} AS JobTitle, {fold_sql('Company')} AS Company, {fold_sql('Location')} AS Location,
+         {count_null_sql(fold_sql('CompanyReviews'))} AS reviews, date_trunc('month', min(scraped_at))::DATE AS month
+  FROM postings WHERE JobTitle IS NOT NULL AND Company IS NOT NULL AND Location IS NOT NULL AND CompanyReviews IS NOT NULL
+  GROUP BY 1, 2, 3, 4)
+SELECT Company, Location, month, sum(reviews)::BIGINT AS reviews_sum, count(*)::BIGINT AS postings
+FROM clean GROUP BY CUBE (Company, Location, month)"""
