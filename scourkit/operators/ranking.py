@@ -113,6 +113,6 @@ def rank_within_groups(
     cond.append(F.col("_part") == F.col("_opart"))
     return (
         ordered.join(o, on=cond)
-        .withColumn(id_col, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int"))
+        .withColumn(id_col, F.col("_offset") + F.col("_pos") - F.col("_first"))
         .drop("_part", "_opart", "_pos", "_first", "_offset", *[f"_g{i}" for i in range(len(group))])
     )

@@ -145,7 +145,7 @@ def season_word_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word of every season ranked by count, ties to the smaller word."""
     counts = word_counts(_lines(spark, tables_dir, ["line_id", "season", "text"]))
     return rank_within_groups(counts, ["season"], "count", "word").select(
-        "season", "word", "count", "id"
+        "season", "word", "count", F.col("id").cast("int")
     )
 
 
@@ -165,7 +165,7 @@ def word_rank_shift(
     lines = _lines(spark, tables_dir, ["line_id", "season", "text"]).where(
         F.col("season").isin(season_a, season_b)
     )
-    ranked = rank_within_groups(word_counts(lines), ["season"], "count", "word")
+    ranked = rank_within_groups(word_counts(lines), ["season"], "count", "word").withColumn("id", F.col("id").cast("int"))
     a = ranked.where(F.col("season") == season_a).select(
         "word", F.col("count").alias("cnt_a"), F.col("id").alias("rank_a")
     )

@@ -17,7 +17,9 @@ from scourkit.operators.relational import (
     extremes_by_group,
     leader_key,
 )
+from scourkit.operators.diff import changed_ranges, table_diff
 from scourkit.operators.sampling import stratified_sample
+from scourkit.plans.events import read_reach, write_daily_users
 
 
 def test_rank_within_groups_matches_window(spark):
@@ -93,6 +95,44 @@ def test_small_strata_get_their_share(spark):
     assert len(sizes) == 300 and {r["count"] for r in sizes} == {1}
 
 
+def test_only_candidates_of_a_sample_are_ranked(spark, monkeypatch):
+    from scourkit.operators import sampling
+
+    ranked = []
+    rank = sampling.rank_within_groups
+    monkeypatch.setattr(sampling, "rank_within_groups", lambda df, *a, **k: ranked.append(df.count()) or rank(df, *a, **k))
+    # The last stratum has one row many times over, so all its keys are equal.
+    df = spark.range(50_000).select((F.col("id") % 40_000).alias("a"), (F.col("id") % 3).alias("s")).union(spark.range(5000).select(F.lit(1), F.lit(9)))
+    sizes = {r.s: r["count"] for r in stratified_sample(df, "s", 0.01).groupBy("s").count().collect()}
+    assert sizes == {r.s: round(r["count"] / 100) for r in df.groupBy("s").count().collect()}
+    assert ranked[0] < 0.02 * 50_000 + 5000
+
+
+def test_differences_between_deliveries(spark):
+    old = [(1, "a", None), (2, "b", 1.0), (2, "b", 1.0), (3, None, 2.0), (4, "d", 0.5), (900_000, "z", 1.0)]
+    new = [(2, "b", 1.0), (3, "x", 2.0), (4, None, float("nan")), (5, "e", None), (900_000, "z", 1.0)]
+    tables = [spark.createDataFrame(rows, "id long, name string, size double") for rows in (old, new)]
+    found = lambda a, b: sorted(map(tuple, table_diff(a, b, "id").collect()))
+    assert found(*tables) == [(1, "removed", None), (3, "changed", "name"), (4, "changed", "name,size"), (5, "added", None)]
+    assert [r[1] for r in found(*reversed(tables))] == ["added", "changed", "changed", "removed"]
+    assert found(tables[0], tables[0].distinct()) == [] == found(tables[0].limit(0), tables[0].limit(0))
+    # Only the ranges of keys that differ are compared row by row.
+    parts = [t.withColumn("part", F.expr("id div 100")) for t in tables]
+    assert [r.part for r in changed_ranges(*parts, "part").collect()] == [0]
+
+
+def test_reach_adds_up_deliveries(spark, scratch):
+    rows = [(f"2024-03-{d:02} 10:00:00", user) for d in (1, 2, 9) for user in range(d * 400, d * 400 + 800)] + [(None, 1), ("2024-03-20 00:00:00", None)]
+    table = spark.createDataFrame(rows, "ts string, user_id long").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    for delivery in (table.where("user_id % 2 = 0"), table.where("user_id % 3 < 2"), table):
+        write_daily_users(delivery, f"{scratch}/users")
+    found = {(r.day.day, r.days): r.users for r in read_reach(spark, f"{scratch}/users").collect()}
+    assert len(found) == 9 * 3 and found[5, 1] == 0
+    for (day, days), users in found.items():
+        exact = len({user for ts, user in rows if ts and user and day - days < int(ts[8:10]) <= day})
+        assert abs(users - exact) <= 0.05 * exact
+
+
 def test_merge_batch_is_idempotent_and_order_free(spark, scratch):
     facts = spark.createDataFrame([(i, i % 3) for i in range(30)], "k long, g long")
 
