@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scourkit.functions.json import json_type, strict_json
 from scourkit.operators.running import asof_join
 from scourkit.session import run_dir
 from scourkit.sources.tables import read_table
@@ -69,6 +70,36 @@ def reach_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_reach(spark, out)
 
 
+# ---------------------------------------------------------------- properties
+
+
+def json_profile(texts: DataFrame, column: str) -> DataFrame:
+    """Names at the top level of the JSON objects in ``column``, by type of
+    value: in how many rows they are, and the range of their numbers.
+
+    Rows without a name count texts that are ``missing`` (NULL), ``malformed``
+    or hold ``no object``. Text is malformed unless it is strict JSON without
+    repeated names."""
+    text = F.col(column)
+    parsed = texts.select(text.alias("text"), strict_json(text).alias("value"))
+    fault = F.when(F.col("text").isNull(), "missing").when(F.col("value").isNull(), "malformed").when(json_type(F.col("value")) != "object", "no object")
+    members = F.map_entries(F.try_variant_get("value", "$", "map<string,variant>"))
+    # A row at fault has one member without a name, so that all are counted at once.
+    no_name = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value")))
+    named = parsed.select(fault.alias("fault"), F.inline(F.when(fault.isNull(), members).otherwise(no_name)))
+    typed = named.select(F.col("key").alias("name"), F.coalesce("fault", json_type(F.col("value"))).alias("type"), "value")
+    number = F.when(F.col("type") == "number", F.try_variant_get("value", "$", "double"))
+    return typed.withColumn("number", number).groupBy("name", "type").agg(
+        F.count("*").alias("rows"), F.min("number").alias("min_value"), F.max("number").alias("max_value")
+    )
+
+
+def event_props_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which properties events carry, with which types and ranges, and how
+    many property texts can't be read."""
+    return json_profile(read_table(spark, tables_dir, "events", ["props"]), "props")
+
+
 # ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over a view named ``events``.
 
@@ -77,3 +108,18 @@ WITH errors AS (SELECT DISTINCT event_id, user_id, ts FROM events WHERE event_ty
 SELECT e.event_id AS error_id, e.user_id, e.ts AS error_ts, a.event_id AS action_id, a.event_type AS action_type, a.ts AS action_ts
 FROM errors e LEFT JOIN events a ON a.user_id = e.user_id AND a.ts < e.ts AND a.event_type <> 'error'
 QUALIFY row_number() OVER (PARTITION BY e.event_id, e.user_id, e.ts ORDER BY a.ts DESC, a.event_id DESC, a.event_type) = 1"""
+
+# Tells malformed texts by json_valid, which lets repeated names pass.
+EVENT_PROPS_PROFILE_SQL = """
+WITH texts AS (SELECT props, props IS NOT NULL AND json_valid(props) AS valid FROM events),
+objects AS (SELECT props::JSON AS o FROM texts WHERE valid AND json_type(CASE WHEN valid THEN props END) = 'OBJECT'),
+members AS (SELECT key AS name, type, value FROM objects, json_each(o)),
+typed AS (
+  SELECT name, CASE WHEN type IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN 'number' WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END AS type, value
+  FROM members
+  UNION ALL
+  SELECT NULL, CASE WHEN props IS NULL THEN 'missing' WHEN NOT valid THEN 'malformed' ELSE 'no object' END, NULL
+  FROM texts WHERE NOT valid OR json_type(CASE WHEN valid THEN props END) <> 'OBJECT')
+SELECT name, type, count(*)::BIGINT AS rows, min(CASE WHEN type = 'number' THEN value::DOUBLE END) AS min_value,
+       max(CASE WHEN type = 'number' THEN value::DOUBLE END) AS max_value
+FROM typed GROUP BY ALL"""

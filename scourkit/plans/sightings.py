@@ -13,7 +13,7 @@ import datetime as dt
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scourkit.functions.counts import count_or_null
@@ -22,6 +22,7 @@ from scourkit.operators.nulls import drop_null_subset
 from scourkit.operators.periods import number_periods, stretch_of
 from scourkit.operators.running import running
 from scourkit.plans.postings import count_null_sql, fold_sql, link_key
+from scourkit.session import ensure_checkpointing
 from scourkit.sources.tables import read_table
 
 JOB = ["JobTitle", "Company", "Location"]
@@ -115,6 +116,76 @@ def posting_link_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def monthly_trends(periods: DataFrame, group: str, start: str, end: str) -> DataFrame:
+    """Per ``group`` and month: how many ``periods`` began (``opened``), how
+    many held at some time (``held``), and ``change``, by how much ``opened``
+    differs from the month before. Months run from the group's first to the
+    last of all groups, empty ones included.
+
+    Periods are added up per month first, so a group has few rows, however
+    many periods it has."""
+    ensure_checkpointing(periods.sparkSession)
+    begun, over = F.trunc(start, "month"), F.add_months(F.trunc(end, "month"), 1)
+    steps = F.array(*[F.struct(at.alias("month"), F.lit(n).alias("opened"), F.lit(step).alias("step")) for at, n, step in ((begun, 1, 1), (over, 0, -1))])
+    monthly = periods.select(group, F.inline(steps)).groupBy(group, "month").agg(F.sum("opened").alias("opened"), F.sum("step").alias("step")).checkpoint()
+    last = monthly.select(F.add_months(F.max("month"), -1)).scalar()
+    months = F.sequence(F.min("month"), last, F.expr("interval 1 month"))
+    calendar = monthly.groupBy(group).agg(months.alias("months")).select(group, F.explode("months").alias("month"))
+    by_month = Window.partitionBy(group).orderBy("month")
+    opened, step = (F.coalesce(c, F.lit(0)) for c in ("opened", "step"))
+    # What began in a month holds in it, and what ended in it leaves the sum only in the next.
+    return calendar.join(monthly, [group, "month"], "left").select(group, "month", opened.alias("opened"), F.sum(step).over(by_month).alias("held")).withColumn(
+        "change", F.col("opened") - F.lag("opened").over(by_month)
+    )
+
+
+def job_title_trends(spark: SparkSession, tables_dir: str, gap_days: int = 30) -> DataFrame:
+    """Month by month, how many jobs were newly advertised under each title,
+    and how many were open."""
+    return monthly_trends(all_openings(spark, tables_dir, gap_days), "JobTitle", "first_seen", "last_seen").withColumnRenamed("held", "open_jobs")
+
+
+def unusual_days(daily: DataFrame, group: str, first: Column, last: Column, before: int = 28, times: int = 3) -> DataFrame:
+    """Days on which a group's count differs from its mean of the ``before``
+    days by more than ``times`` their standard deviation.
+
+    ``daily(group, day, n)`` needs no rows for days without any: a day counts
+    0 if it is missing between ``first`` and ``last``. Only days with rows and
+    those soon after can be unusual, so no others are made up. Compared in
+    whole numbers, without roots or fractions."""
+    near = F.explode(F.sequence(F.lit(0), F.lit(before)))
+    counted = daily.select(group, "day", F.col("n").cast("decimal(18,0)").alias("n"), near.alias("later"))
+    days = counted.groupBy(group, F.date_add("day", F.col("later")).alias("day")).agg(
+        F.coalesce(F.sum(F.when(F.col("later") == 0, F.col("n"))), F.lit(0)).cast("decimal(18,0)").alias("n")
+    )
+    earlier = Window.partitionBy(group).orderBy(F.unix_date("day")).rangeBetween(-before, -1)
+    total = F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("decimal(18,0)")
+    squares = F.coalesce(F.sum(F.col("n") * F.col("n")).over(earlier), F.lit(0)).cast("decimal(36,0)")
+    # Both sides times ``before``: its distance from the mean, and its variance.
+    compared = days.withColumns({"total": total, "squares": squares}).withColumns({
+        "off": (F.col("n") * before - F.col("total")).cast("decimal(18,0)"),
+        "variance": (F.col("squares") * before - F.col("total") * F.col("total")).cast("decimal(36,0)"),
+    })
+    unusual = F.col("off") * F.col("off") > F.col("variance") * times * times
+    return compared.where(F.col("day").between(F.date_add(first, before), last) & unusual).select(
+        group,
+        "day",
+        F.col("n").cast("long").alias("n"),
+        (F.col("total").cast("double") / before).alias("expected"),
+        (F.sqrt(F.col("variance").cast("double")) / before).alias("spread"),
+    )
+
+
+def unusual_scrape_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a location had unusually many or few postings: a scraper
+    that failed, or a wave of hiring."""
+    rows = read_table(spark, tables_dir, "postings", ["posting_id", "Location", "scraped_at"])
+    seen = rows.where("Location is not null and scraped_at is not null")
+    ids = seen.select("posting_id", fold_text("Location").alias("Location"), F.to_date("scraped_at").alias("day")).distinct()
+    first, last = (rows.select(F.to_date(end("scraped_at"))).scalar() for end in (F.min, F.max))
+    return unusual_days(ids.groupBy("Location", "day").agg(F.count("*").alias("n")), "Location", first, last).withColumnRenamed("n", "postings")
+
+
 # ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over a view named ``postings``.
 
@@ -156,3 +227,26 @@ versions AS (
 SELECT link_key, version, valid_from, lead(valid_from) OVER (PARTITION BY link_key ORDER BY version) AS valid_to,
        state.JobTitle AS JobTitle, state.Company AS Company, state.Location AS Location, state.reviews AS reviews, scrapes
 FROM versions"""
+
+JOB_TITLE_TRENDS_SQL = f"""
+WITH jobs AS ({JOB_OPENINGS_SQL}),
+spans AS (SELECT JobTitle, date_trunc('month', first_seen)::DATE AS a, date_trunc('month', last_seen)::DATE AS b FROM jobs),
+months AS (
+  SELECT JobTitle, unnest(generate_series(min(a), (SELECT max(b) FROM spans), INTERVAL 1 MONTH))::DATE AS month
+  FROM spans GROUP BY JobTitle),
+counts AS (
+  SELECT m.JobTitle, month, count(*) FILTER (WHERE a = month) AS opened, count(a) AS open_jobs
+  FROM months m LEFT JOIN spans s ON s.JobTitle = m.JobTitle AND month BETWEEN a AND b GROUP BY ALL)
+SELECT *, opened - lag(opened) OVER (PARTITION BY JobTitle ORDER BY month) AS change FROM counts"""
+
+UNUSUAL_SCRAPE_DAYS_SQL = f"""
+WITH days AS (SELECT unnest(generate_series(min(scraped_at)::DATE, max(scraped_at)::DATE, INTERVAL 1 DAY))::DATE AS day FROM postings),
+seen AS (SELECT {fold_sql('Location')} AS Location, scraped_at::DATE AS day, count(DISTINCT posting_id) AS n FROM postings WHERE Location IS NOT NULL GROUP BY ALL),
+counts AS (
+  SELECT l.Location, day, coalesce(n, 0)::HUGEINT AS n
+  FROM (SELECT DISTINCT Location FROM seen) l CROSS JOIN days LEFT JOIN seen USING (Location, day)),
+sums AS (
+  SELECT *, sum(n) OVER w AS s, sum(n * n) OVER w AS q, count(*) OVER w AS known
+  FROM counts WINDOW w AS (PARTITION BY Location ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT Location, day, n::BIGINT AS postings, s::DOUBLE / 28 AS expected, sqrt((28 * q - s * s)::DOUBLE) / 28 AS spread
+FROM sums WHERE known = 28 AND (28 * n - s) * (28 * n - s) > 9 * (28 * q - s * s)"""
