@@ -2,11 +2,11 @@
 
 A merged table lives in one folder with three parts:
 
-* ``facts/`` -- the distinct source records merged so far, append-only,
-  each tagged with the number of the merge that added it. A batch appends
-  only records whose key is not there yet, so merging the same batch twice,
-  or batches in any order, yields the same facts. Facts may be stored by a
-  part, such as their day; a batch is then compared with its own parts only.
+* ``facts/_merge=<n>/`` -- the distinct source records that merge n added. A
+  batch adds only records whose key is not there yet, so merging the same
+  batch twice, or batches in any order, yields the same facts. Within a merge,
+  facts may be stored by a part, such as their day; a batch is then compared
+  with its own parts only, and no other file of earlier merges is opened.
 * ``versions/v=<n>/`` -- complete versions of the keyed result. Version n
   folds every fact of merges up to n into version n-1, so a merge costs the
   size of its batch plus one pass over the previous result, never a pass
@@ -29,6 +29,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 Summarise = Callable[[DataFrame], DataFrame]
 
@@ -43,6 +44,17 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _read_facts(spark: SparkSession, path: str, kind: T.StructType) -> DataFrame | None:
+    """The facts at ``path``, or None. Their columns are given, so that no
+    file is opened to learn them."""
+    try:
+        return spark.read.schema(kind).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+
+
 def _paths(target: str) -> tuple[str, str, str]:
     return (
         posixpath.join(target, "facts"),
@@ -85,27 +97,24 @@ def merge_batch(
     same one for copies of a fact. A target keeps the part it began with.
     """
     facts_path, versions, log = _paths(target)
-    facts = read_if_exists(spark, facts_path)
-    merge_no = _max_of(facts, "_merge") + 1
-    new = batch_facts
-    if part is not None:
-        new = new.withColumn("_part", F.coalesce(part.cast("string"), F.lit("none")))
-    if facts is not None:
-        if part is not None:
-            touched = [r["_part"] for r in new.select("_part").distinct().collect()]
-            facts = facts.where(F.col("_part").cast("string").isin(touched))
-        new = new.join(facts.select(*fact_keys).distinct(), list(fact_keys), "left_anti")
-    new = new.withColumn("_merge", F.lit(merge_no))
-    if part is None:
-        new.write.mode("append").parquet(facts_path)
-    else:
-        # In ranges, so that a part fills few files and a large one several tasks.
-        new.repartitionByRange("_part", *fact_keys).write.mode("append").partitionBy("_part").parquet(facts_path)
-
+    new = batch_facts.withColumn("_part", F.lit("all") if part is None else F.coalesce(part.cast("string"), F.lit("none")))
+    kind = T.StructType([*new.schema.fields, T.StructField("_merge", T.LongType())])
     logged = _max_of(read_if_exists(spark, log), "version")
-    all_facts = spark.read.parquet(facts_path)
-    pending = all_facts.where(F.col("_merge") > logged).drop("_merge", "_part")
-    newest = _max_of(all_facts, "_merge")
+    facts = _read_facts(spark, facts_path, kind)
+    merge_no = logged + 1
+    if facts is not None:
+        # Merges that stopped before they were logged have left facts of later numbers.
+        merge_no = max(merge_no, _max_of(facts.where(F.col("_merge") > logged), "_merge") + 1)
+        touched = [r["_part"] for r in new.select("_part").distinct().collect()]
+        known = facts.where(F.col("_part").isin(touched)).select(*fact_keys).distinct()
+        new = new.join(known, list(fact_keys), "left_anti")
+    # In ranges, so that a part fills few files and a large one several tasks.
+    placed = new if part is None else new.repartitionByRange("_part", *fact_keys)
+    placed.withColumn("_merge", F.lit(merge_no)).write.mode("append").partitionBy("_merge", "_part").parquet(facts_path)
+
+    pending = _read_facts(spark, facts_path, kind).where(F.col("_merge") > logged)
+    newest = _max_of(pending, "_merge")
+    pending = pending.drop("_merge", "_part")
     if newest <= logged:
         current = current_version(spark, target)
         return summarise(pending) if current is None else current

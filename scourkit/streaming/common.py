@@ -10,8 +10,9 @@ sub-folder if the batch is replayed after a failure, so replays are
 idempotent), and readers take the row of the latest batch per key. Every
 ``SNAPSHOT_EVERY`` batches the whole current table is written as a snapshot
 and then noted in a log, so a reader combines the newest snapshot with at most that many batches.
-Nothing rewrites the whole table on every batch, and a crash leaves at worst
-one half-written folder that the replay replaces.
+Nothing rewrites the whole table on every batch. A batch is noted in a log once
+it is whole, and readers take no others, so the half-written folder that a crash
+may leave isn't seen until the replay has replaced it.
 """
 
 from __future__ import annotations
@@ -55,8 +56,28 @@ def stream_dirs(spark: SparkSession, job: str, state: str | None = None) -> tupl
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows into ``path/batch=<id>``, replacing that
-    folder if the batch is replayed."""
-    df.write.mode("overwrite").parquet(posixpath.join(path, f"batch={batch_id}"))
+    folder if the batch is replayed, and then note it as finished."""
+    df.write.mode("overwrite").parquet(batch_path(path, batch_id))
+    done = df.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch"))
+    done.write.mode("append").parquet(_finished(path))
+
+
+def batch_path(path: str, batch_id: int) -> str:
+    return posixpath.join(path, f"batch={batch_id}")
+
+
+def _finished(path: str) -> str:
+    return path.rstrip("/") + "_finished"
+
+
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The newest finished batch at ``path``. All before it are finished too."""
+    return spark.read.schema("batch long").parquet(_finished(path)).agg(F.max("batch")).first()[0]
+
+
+def read_batches(spark: SparkSession, path: str, after: int = -1) -> DataFrame:
+    """Rows of the finished batches later than ``after``, with ``batch``."""
+    return spark.read.parquet(path).where(F.col("batch").between(after + 1, last_batch(spark, path)))
 
 
 # Keyed stream outputs write a snapshot of the whole table every this many
@@ -81,7 +102,7 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     """The current table of a merge-on-read folder: per key, the row of the
     latest batch, read from the newest snapshot plus the batches after it."""
     upto, snapshot = _latest_snapshot(spark, path)
-    df = spark.read.parquet(path).where(F.col("batch") > upto)
+    df = read_batches(spark, path, upto)
     if snapshot is not None:
         df = snapshot.withColumn("batch", F.lit(upto).cast(df.schema["batch"].dataType)).unionByName(df)
     cols = [c for c in df.columns if c != "batch"]

@@ -6,10 +6,10 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from scourkit.functions.tokens import explode_tokens
+from scourkit.operators.merge import read_if_exists
 from scourkit.operators.ranking import top_k_per_group
 from scourkit.plans.catalog import (
     CATALOG_NULL_POLICY_SQL,
@@ -18,7 +18,7 @@ from scourkit.plans.catalog import (
     required_rejects,
 )
 from scourkit.sources.tables import SHOE_SCHEMA
-from scourkit.streaming.common import run_to_end, stream_dirs, stream_table, write_batch
+from scourkit.streaming.common import batch_path, last_batch, read_batches, run_to_end, stream_dirs, stream_table, write_batch
 
 # ---------------------------------------------------------------- catalogue
 
@@ -41,17 +41,12 @@ def start_catalog_policy(stream: DataFrame, out: str, checkpoint: str, available
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def _read_batches(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.drop("batch")
-
-
 def stream_catalog_null_policy(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Run the catalogue policy stream and return the cleaned listings."""
     out, ckpt = stream_dirs(spark, "stream_catalog_null_policy", state)
     run_to_end(start_catalog_policy(stream_table(spark, tables_dir, "shoe_listings"), out, ckpt))
     cols = [f.name for f in SHOE_SCHEMA.fields]
-    return _read_batches(spark, posixpath.join(out, "cleaned")).select(*cols)
+    return read_batches(spark, posixpath.join(out, "cleaned")).select(*cols)
 
 
 def catalog_stream_quarantine(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
@@ -59,7 +54,7 @@ def catalog_stream_quarantine(spark: SparkSession, tables_dir: str, state: str |
     quarantined for a missing category or name."""
     out, ckpt = stream_dirs(spark, "stream_catalog_null_policy", state)
     run_to_end(start_catalog_policy(stream_table(spark, tables_dir, "shoe_listings"), out, ckpt))
-    return _read_batches(spark, posixpath.join(out, "quarantine")).select(
+    return read_batches(spark, posixpath.join(out, "quarantine")).select(
         "listing_id", "item_category", "item_name", "missing"
     )
 
@@ -91,9 +86,7 @@ def start_fleet_mean(stream: DataFrame, out: str, checkpoint: str, available_now
 
 
 def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    last = df.agg(F.max("batch").alias("batch"))
-    return df.join(last, "batch").drop("batch")
+    return spark.read.parquet(batch_path(path, last_batch(spark, path)))
 
 
 def stream_fleet_mean_mileage(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
@@ -121,7 +114,8 @@ def _publish_top(changed: DataFrame, batch_id: int, out: str, k: int) -> None:
     trigger is bounded by k plus the changed words."""
     spark = changed.sparkSession
     candidates = changed.select("season", "word", "count")
-    previous = _previous_ranking(spark, out, batch_id)
+    # Batches are numbered without gaps, and each is finished before the next.
+    previous = read_if_exists(spark, batch_path(out, batch_id - 1))
     if previous is not None:
         candidates = candidates.unionByName(previous.select("season", "word", "count"))
     latest = candidates.groupBy("season", "word").agg(F.max("count").alias("count"))
@@ -129,17 +123,6 @@ def _publish_top(changed: DataFrame, batch_id: int, out: str, k: int) -> None:
     write_batch(top, out, batch_id)
 
 
-def _previous_ranking(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    """The ranking published by the latest batch before ``batch_id``."""
-    try:
-        df = spark.read.parquet(out)
-    except AnalysisException:
-        return None
-    earlier = df.where(F.col("batch") < batch_id)
-    last = earlier.agg(F.max("batch").alias("batch"))
-    return earlier.join(last, "batch").drop("batch")
-
-
 def start_season_top_words(stream: DataFrame, out: str, checkpoint: str, k: int = 20, available_now: bool = True) -> StreamingQuery:
     """After each micro-batch, publish every season's top k words as a
     complete table. The aggregation runs in update mode, so only the

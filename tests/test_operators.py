@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pathlib
 import random
 
 import pytest
@@ -169,6 +170,20 @@ def test_merge_by_part_reads_only_the_parts_of_the_batch(spark, scratch):
     assert stored.count() == 40 and {r["_part"] for r in stored.select("_part").collect()} == {"0", "1", "2", "none"}
 
 
+def test_merge_opens_no_older_files_than_it_needs(spark, scratch):
+    facts = spark.createDataFrame([(i, i // 10) for i in range(30)], "k long, g long")
+    merge = lambda batch: merge_batch(
+        spark, facts.where(batch), scratch, ["k"], lambda df: df.groupBy("g").agg(F.count("*").alias("n")),
+        lambda df: df.groupBy("g").agg(F.sum("n").alias("n")), part=F.col("g"))
+    merge("k < 10")
+    merge("k between 10 and 14")
+    for folder in ("facts/_merge=0", "versions/v=0"):
+        for file in pathlib.Path(scratch, folder).rglob("part-*.parquet"):
+            file.write_bytes(b"unreadable, made up for the test")
+            file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    assert {tuple(r) for r in merge("k >= 12").collect()} == {(0, 10), (1, 10), (2, 10)}
+
+
 def test_merge_recovers_pending_facts(spark, scratch):
     """Facts appended by a merge that stopped before logging its version are
     folded in by the next merge."""
@@ -183,7 +198,7 @@ def test_merge_recovers_pending_facts(spark, scratch):
     target = f"{scratch}/t"
     merge_batch(spark, facts.where("k < 4"), target, ["k"], summarise, reaggregate)
     # A merge that got as far as appending its facts, then stopped.
-    facts.where("k >= 4 and k < 7").withColumn("_merge", F.lit(1)).write.mode("append").parquet(f"{target}/facts")
+    facts.where("k >= 4 and k < 7").withColumns({"_merge": F.lit(1), "_part": F.lit("all")}).write.mode("append").partitionBy("_merge", "_part").parquet(f"{target}/facts")
     got = merge_batch(spark, facts.where("k >= 7"), target, ["k"], summarise, reaggregate)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in summarise(facts).collect())
 

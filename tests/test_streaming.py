@@ -197,6 +197,20 @@ def test_a_half_written_snapshot_is_not_read(spark, scratch):
     assert read_latest(spark, out, ["k"]).count() == 3
 
 
+def test_a_half_written_batch_is_not_read(spark, scratch):
+    from scourkit.streaming import common
+
+    out, rows = f"{scratch}/batches", lambda n: spark.createDataFrame([(n, n)], "k long, v long")
+    for b in range(2):
+        common.write_keyed_batch(rows(b), out, b, ["k"])
+    # Made-up remains of a batch whose writer stopped before it was whole.
+    rows(7).write.parquet(f"{out}/batch=2")
+    assert sorted(tuple(r) for r in read_latest(spark, out, ["k"]).collect()) == [(0, 0), (1, 1)]
+    assert [tuple(r) for r in st._latest_batch(spark, out).collect()] == [(1, 1)]
+    common.write_keyed_batch(rows(2), out, 2, ["k"])
+    assert read_latest(spark, out, ["k"]).count() == 3
+
+
 def test_expired_links_are_corrected_by_late_records(spark, scratch):
     src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
     day = lambda n: T0 + dt.timedelta(days=n)
