@@ -6,7 +6,9 @@ among the others by weight. Documents are drawn by systematic sampling: each
 has an expected number of copies, these are summed up along the source from a
 random offset, and a document is emitted once per whole number that the sum
 crosses. Ordered by size, the documents drawn have the sizes of the source,
-so the words taken come close to the target.
+so the words taken come close to the target. In a source of few documents, one
+long text more or less still matters. So the offset is the best of ``OFFSETS``
+that are evenly spaced from a random one.
 
 No source is summed up in one task. Its documents are dealt into lanes by
 size class and hash; a table with one row per lane holds where each begins.
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scourkit.llm.common import free_name, word_count
@@ -24,6 +26,8 @@ from scourkit.session import ensure_checkpointing
 
 #: Lanes per size class; eight size classes per doubling.
 LANES = 256
+#: Offsets tried in each source.
+OFFSETS = 32
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most_copies: float) -> DataFrame:
@@ -65,23 +69,35 @@ def count_copies(
         name: F.coalesce(F.concat(F.lit("0"), F.col(source)), F.lit("1")),
         lane: F.floor(F.log2(F.col(size) + 1) * 8) * LANES + F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(LANES)),
     })
-    lanes = dealt.groupBy(F.col(name).alias("source_key"), F.col(lane).alias("lane")).agg(F.count("*").alias("rows"), F.sum(size).alias("words")).checkpoint()
+    sizes = dealt.select(F.col(name).alias("source_key"), F.col(lane).alias("lane"), F.col(size).alias("size"), F.col(key).alias("key")).checkpoint()
+    lanes = sizes.groupBy("source_key", "lane").agg(F.count("*").alias("rows"), F.sum("size").alias("words")).checkpoint()
     targets = source_targets(lanes.groupBy("source_key").agg(F.sum("words").alias("source_size")), weights, share, most_copies)
     before = Window.partitionBy("source_key").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(1 << 30)) / float(1 << 30)
     begins = lanes.join(targets, "source_key").select(
-        F.col("source_key").alias(name),
-        F.col("lane").alias(lane),
+        "source_key",
+        "lane",
         "source_size",
         "target",
-        F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)).alias(each),
-        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias(earlier),
-        offset.alias(start),
+        F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)).alias("each"),
+        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("earlier"),
+    )
+
+    def crossed(offset: Column, each: Column, place: Column) -> Column:
+        return F.floor(offset + each * place) - F.floor(offset + each * (place - 1))
+
+    chance = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(1 << 30)) / float(1 << 30)
+    offsets = [chance + i / OFFSETS for i in range(OFFSETS)]
+    within = F.row_number().over(Window.partitionBy("source_key", "lane").orderBy("size", "key"))
+    tried = sizes.withColumn("within", within).join(begins, ["source_key", "lane"]).groupBy("source_key").agg(
+        F.first("target").alias("target"), *[F.sum(F.col("size") * crossed(o, F.col("each"), F.col("within") + F.col("earlier"))).alias(f"taken{i}") for i, o in enumerate(offsets)]
+    )
+    best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken{i}") - F.col("target")), o.alias("offset")) for i, o in enumerate(offsets)]))
+    begins = begins.join(tried.select("source_key", best["offset"].alias("start")), "source_key").select(
+        F.col("source_key").alias(name), F.col("lane").alias(lane), "source_size", "target", F.col("each").alias(each), F.col("earlier").alias(earlier), F.col("start").alias(start)
     )
     place = F.row_number().over(Window.partitionBy(name, lane).orderBy(size, key)) + F.col(earlier)
-    crossed = F.floor(F.col(start) + F.col(each) * place) - F.floor(F.col(start) + F.col(each) * (place - 1))
     kept = [c for c in documents.columns if c.lower() not in ("source_size", "target", "copies")]
-    return dealt.drop("source_size", "target", "copies").join(begins, [name, lane]).select(*kept, "source_size", "target", crossed.alias("copies"))
+    return dealt.drop("source_size", "target", "copies").join(begins, [name, lane]).select(*kept, "source_size", "target", crossed(F.col(start), F.col(each), place).alias("copies"))
 
 
 def mix(documents: DataFrame, text: str = "text", **options) -> DataFrame:

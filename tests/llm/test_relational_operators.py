@@ -147,6 +147,16 @@ def test_a_mix_comes_close_to_its_targets(spark):
     assert Counter(map(tuple, drawn)) == Counter(map(tuple, mixing.count_copies(documents.repartition(7), "size").collect()))
 
 
+def test_small_sources_of_unequal_documents_come_close_too(spark):
+    rows = [(i, f"s{i % 3}", int(1.2 ** (i // 3)) + 20) for i in range(90)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    taken, targets = Counter(), {}
+    for r in mixing.count_copies(documents, "size").collect():
+        taken[r.source] += r.copies * r.size
+        targets[r.source] = r.target
+    assert all(abs(taken[s] - target) < 0.03 * target for s, target in targets.items())
+
+
 def test_a_mix_of_odd_documents(odd_documents):
     made = mixing.mix(odd_documents)
     assert made.columns == odd_documents.columns
