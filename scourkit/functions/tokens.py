@@ -49,3 +49,20 @@ def explode_tokens(
             "pos", F.col("pos").cast("int")
         )
     return df.select(*others, F.explode(tokens).alias(word_col))
+
+
+def explode_word_counts(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """One row per different kept token of each row's text: ``word`` and
+    ``n``, its occurrences in that text, with the other columns of the row.
+
+    Each text is counted by itself, by sorting its tokens, so a task holds
+    one text's words at a time.
+    """
+    others = [c for c in df.columns if c != text_col]
+    words = df.select(*others, F.sort_array(kept_tokens(text_col)).alias("_words"))
+    places = F.transform("_words", lambda w, i: F.struct(w.alias("word"), i.alias("at")))
+    firsts = F.filter(places, lambda p: (p["at"] == 0) | (F.get("_words", p["at"] - 1) != p["word"]))
+    found = words.select(*others, F.size("_words").alias("_size"), firsts.alias("_firsts"))
+    end = lambda i: F.coalesce(F.get("_firsts", i + 1)["at"], F.col("_size"))
+    counted = F.transform("_firsts", lambda f, i: F.struct(f["word"].alias("word"), (end(i) - f["at"]).cast("bigint").alias("n")))
+    return found.select(*others, F.inline(counted))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scourkit.functions.text import is_blank
-from scourkit.functions.tokens import explode_tokens, kept_tokens
+from scourkit.functions.tokens import explode_tokens, explode_word_counts, kept_tokens
 from scourkit.operators.merge import merge_batch
 from scourkit.operators.ranking import rank_within_groups, top_k, top_k_per_group
 from scourkit.operators.relational import join_on_rank
@@ -31,16 +31,19 @@ SPEAKER = r"(?:^|\n)[ -]*(\p{Lu}[\p{Lu}\d '.-]*):"
 # ---------------------------------------------------------------- building blocks
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame, parts: int | None = None) -> DataFrame:
     """Each ``line_id`` once, NULL text skipped.
 
     Redelivered lines are identical copies, so ``distinct`` is exact and
     plans as a hash aggregate. The lines are hash-partitioned on ``line_id``
     first: that one shuffle serves the de-duplication and every later
     per-line step (counting a word within its line), which then needs no
-    shuffle of the exploded tokens.
+    shuffle of the exploded tokens. ``parts`` fixes the number of partitions;
+    otherwise Spark joins small ones, and repetitive lines, which compress
+    well, may then fill few large tasks.
     """
-    return lines.where(F.col("text").isNotNull()).repartition("line_id").distinct()
+    count = [] if parts is None else [parts]
+    return lines.where(F.col("text").isNotNull()).repartition(*count, "line_id").distinct()
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
@@ -333,10 +336,8 @@ def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20, tracked:
 
 def line_word_facts(lines: DataFrame) -> DataFrame:
     """Per distinct line: each kept word and its occurrences in the line."""
-    tokens = explode_tokens(
-        distinct_lines(lines).select("line_id", "season", "text"), text_col="text"
-    )
-    return tokens.groupBy("line_id", "season", "word").agg(F.count(F.lit(1)).alias("n"))
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return explode_word_counts(distinct_lines(lines, parts).select("line_id", "season", "text"))
 
 
 def counts_from_facts(facts: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +100,8 @@ def test_report_takes_other_dimensions(spark):
     got = postings.postings_report(src, "fold", {"location": "Location"}).collect()
     assert sorted((r["stats_type"], r["name"], r["location"], r["count"], r["count_type"]) for r in got) == [
         ("location", "L1", "L1", 14, "max"), ("location", "L1", "L1", 14, "min")]
+
+
+def test_words_are_counted_within_each_line_without_a_table_of_lines(spark, tables):
+    lines = subtitles._lines(spark, tables, ["line_id", "season", "text"])
+    assert not re.search(r"keys=\[line_id[^\]]*word", plan_text(subtitles.line_word_facts(lines)))
