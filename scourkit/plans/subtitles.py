@@ -64,16 +64,10 @@ def word_counts(lines: DataFrame, keys: tuple[str, ...] = ("season",)) -> DataFr
 def word_counts_with_lines(lines: DataFrame) -> DataFrame:
     """Per (season, word): occurrences and the number of distinct lines.
 
-    Tokens are first counted per line; the rows are already partitioned by
-    ``line_id`` after de-duplication, so that step needs no shuffle.
+    Words are first counted within each line, which needs no memory for the
+    words of other lines.
     """
-    tokens = explode_tokens(
-        distinct_lines(lines).select("line_id", "season", "text"), text_col="text"
-    )
-    per_line = tokens.groupBy("line_id", "season", "word").agg(F.count(F.lit(1)).alias("n"))
-    return per_line.groupBy("season", "word").agg(
-        F.sum("n").alias("count"), F.count(F.lit(1)).alias("lines")
-    )
+    return counts_from_facts(line_word_facts(lines))
 
 
 def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
