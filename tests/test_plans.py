@@ -104,4 +104,5 @@ def test_report_takes_other_dimensions(spark):
 
 def test_words_are_counted_within_each_line_without_a_table_of_lines(spark, tables):
     lines = subtitles._lines(spark, tables, ["line_id", "season", "text"])
-    assert not re.search(r"keys=\[line_id[^\]]*word", plan_text(subtitles.line_word_facts(lines)))
+    for df in (subtitles.season_word_counts(spark, tables), subtitles.line_word_facts(lines)):
+        assert not re.search(r"keys=\[line_id[^\]]*word", plan_text(df))
