@@ -98,13 +98,19 @@ def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, DataFrame | N
     return last, spark.read.parquet(posixpath.join(_snapshots(path), f"upto={last}"))
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], near: str | None = None) -> DataFrame:
     """The current table of a merge-on-read folder: per key, the row of the
-    latest batch, read from the newest snapshot plus the batches after it."""
+    latest batch, read from the newest snapshot plus the batches after it.
+
+    Rows with the same value of the key ``near`` come in one partition, of as
+    many as shuffles have, so that steps per value need no other shuffle and
+    a task's share stays small however well the rows compress."""
     upto, snapshot = _latest_snapshot(spark, path)
     df = read_batches(spark, path, upto)
     if snapshot is not None:
         df = snapshot.withColumn("batch", F.lit(upto).cast(df.schema["batch"].dataType)).unionByName(df)
+    if near:
+        df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), near)
     cols = [c for c in df.columns if c != "batch"]
     latest = F.max_by(F.struct(*[F.col(c) for c in cols if c not in keys]), F.col("batch"))
     return df.groupBy(*keys).agg(latest.alias("_r")).select(*keys, "_r.*").select(*cols)

@@ -191,7 +191,7 @@ def read_expired_links(spark: SparkSession, out: str, silence: dt.timedelta = SI
     """Every expiry by the records that have arrived so far: a link expires
     when nobody sees it for more than ``silence``. A late record can disprove
     an expiry, which is then gone from the next reading."""
-    seen = read_latest(spark, out, ["link_key", "stretch"])
+    seen = read_latest(spark, out, ["link_key", "stretch"], near="link_key")
     periods = join_stretches(seen.where("link_key is not null"), ["link_key"], silence)
     returned = F.lead("opening").over(Window.partitionBy("link_key").orderBy("opening")).isNotNull()
     expired = periods.withColumn("returned", returned).where(F.col("returned") | (seen.select(F.max("last_seen")).scalar() - F.col("last_seen") > F.lit(silence)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scourkit.plans.catalog import apply_null_policy
 from scourkit.plans.postings import latest_per_link
+from scourkit.streaming import common
 from scourkit.streaming import events as se
 from scourkit.streaming import postings as sp
 from scourkit.streaming import tables as st
@@ -236,3 +237,14 @@ def test_late_events_join_visits(spark, scratch):
         drop_file(src, "events", i, batches[i], SCHEMAS["events"])
         run_to_end(se.start_visits(stream_table(spark, src, "events"), out, ckpt))
     assert rows_of(se.read_visits(spark, out).collect()) == rows_of([(7, at(0), at(80), 4), (7, at(111), at(111), 1), (8, at(3), at(3), 1)])
+
+
+def test_latest_rows_are_dealt_by_a_key_and_small_parts_are_not_joined(spark, scratch):
+    out, parts = f"{scratch}/out", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for batch in range(2):
+        rows = spark.range(40).selectExpr("id % 10 as k", "id as part", f"{batch} as v")
+        common.write_keyed_batch(rows, out, batch, ["k", "part"])
+    latest = read_latest(spark, out, ["k", "part"], near="k")
+    assert latest.rdd.getNumPartitions() == parts
+    placed = latest.withColumn("at", F.spark_partition_id()).groupBy("k").agg(F.count_distinct("at").alias("places"), F.count("*").alias("n"), F.min("v").alias("v"))
+    assert {(r.places, r.n, r.v) for r in placed.collect()} == {(1, 4, 1)}
