@@ -39,6 +39,8 @@ WINDOW, REACH = 4, 16
 LONGEST_SPAN = 251
 #: A span's length and hash, and their hexadecimal digits.
 SPAN, SPAN_DIGITS = np.dtype([("length", "u1"), ("hash", ">u4")]), 10
+#: Rows whose texts are compared at a time.
+ROWS = 200
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -156,6 +158,36 @@ def fingerprint(text: Column) -> Column:
     return hashed(text)
 
 
+def compare_edit(text: Column, edited: Column, other: Column) -> Column:
+    """Column expression: the fingerprints of a text and of its edited form,
+    and how much the text shares with that form and with another text, as a
+    struct; null counts as empty.
+
+    Texts are taken a few rows at a time, and equal ones among them are
+    hashed once, such as a text that is also the other text of the row before.
+    """
+
+    @arrow_udf("fingerprint string, edited_fingerprint string, near_edited double, near_other double")
+    def compared(*columns: pa.Array) -> pa.Array:
+        found = []
+        for start in range(0, max(1, len(columns[0])), ROWS):
+            rows = list(zip(*[texts(c.slice(start, ROWS)) for c in columns]))
+            known = {t: text_fingerprint(t) for t in set().union(*rows)}
+            prints = [[known[t] for t in row] for row in rows]
+            found.append(pa.StructArray.from_arrays(
+                [
+                    pa.array([a for a, _, _ in prints], pa.string()),
+                    pa.array([b for _, b, _ in prints], pa.string()),
+                    pa.array([fingerprint_likeness(a, b) for a, b, _ in prints], pa.float64()),
+                    pa.array([fingerprint_likeness(a, c) for a, _, c in prints], pa.float64()),
+                ],
+                ["fingerprint", "edited_fingerprint", "near_edited", "near_other"],
+            ))
+        return pa.concat_arrays(found)
+
+    return compared(text, edited, other)
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Column expression: how much two fingerprints' texts share, from 0 to
     1; null if either is null."""

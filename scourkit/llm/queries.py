@@ -92,14 +92,9 @@ def edit_likeness(edits: DataFrame) -> DataFrame:
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.fingerprint(F.col("text")).alias("fingerprint"),
-        fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        fingerprints.fingerprint(F.col("following")).alias("next_fingerprint"),
+        fingerprints.compare_edit(F.col("text"), F.col("edited"), F.col("following")).alias("found"),
     )
-    return kept.withColumns({
-        "near_edited": fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")),
-        "near_next": fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")),
-    }).drop("next_fingerprint")
+    return kept.select("doc_id", "n_chars", "edited_sha256", "found.*").withColumnRenamed("near_other", "near_next")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from scourkit.llm import bpe, fingerprints, language, quality
-from scourkit.llm.queries import rank_file
+from scourkit.llm.queries import edit_likeness, rank_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -100,6 +100,20 @@ def test_fingerprint_columns(odd_documents):
     assert all(r.f == fingerprints.text_fingerprint(r.text or "") and r.same == 1 for r in rows)
 
 
+def test_edits_are_compared_in_one_python_step(spark):
+    # Made-up texts, more than are taken at a time, some null and some equal.
+    words = [None if i % 50 == 0 else f"text {i % 90} " * (i % 7) for i in range(2 * fingerprints.ROWS + 3)]
+    rows = [(i, t or "", (t or "")[::2], words[i - 1]) for i, t in enumerate(words)]
+    made = edit_likeness(spark.createDataFrame(rows, "doc_id long, text string, edited string, following string").coalesce(1))
+    assert made._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    got = {r.doc_id: r for r in made.collect()}
+    assert len(got) == len(rows)
+    for i, *texts in rows:
+        a, b, c = (fingerprints.text_fingerprint(t or "") for t in texts)
+        want = (a, b, fingerprints.fingerprint_likeness(a, b), fingerprints.fingerprint_likeness(a, c))
+        assert (got[i].fingerprint, got[i].edited_fingerprint, got[i].near_edited, got[i].near_next) == want
+
+
 SENTENCES = {"en": "the cat and the dog were walking with their friends", "de": "der Hund und die Katze gingen mit ihren Freunden spazieren", "fr": "le chien et le chat se promenaient avec leurs amis"}
 
 
