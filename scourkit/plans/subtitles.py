@@ -28,6 +28,9 @@ from scourkit.sources.tables import read_table
 # A name in capitals and a colon, at the start of the text or of a line in it.
 SPEAKER = r"(?:^|\n)[ -]*(\p{Lu}[\p{Lu}\d '.-]*):"
 
+# About as many lines as a task de-duplicates at a time.
+LINES_PER_TASK = 250_000
+
 # ---------------------------------------------------------------- building blocks
 
 
@@ -329,8 +332,11 @@ def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20, tracked:
 
 
 def line_word_facts(lines: DataFrame) -> DataFrame:
-    """Per distinct line: each kept word and its occurrences in the line."""
-    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Per distinct line: each kept word and its occurrences in the line.
+
+    More lines are dealt to more tasks, since a task holds its lines in
+    memory to drop copies."""
+    parts = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-lines.count() // LINES_PER_TASK))
     return explode_word_counts(distinct_lines(lines, parts).select("line_id", "season", "text"))
 
 
