@@ -6,10 +6,13 @@ import pathlib
 import random
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scourkit.operators import models
 from scourkit.operators.merge import merge_batch
 from scourkit.operators.nulls import fill_remaining_strings, null_profile
 from scourkit.operators.ranking import rank_within_groups, top_k, top_k_per_group
@@ -214,3 +217,36 @@ def test_subtitle_deliveries_in_any_order(spark, data_root, scratch):
     # Redelivering a whole season afterwards changes nothing.
     again = subtitles.merge_deliveries(spark, [lines.where("season = 2")], f"{scratch}/a")
     assert sorted(tuple(r) for r in again.select("season", "word", "count", "lines").collect()) == want
+
+
+def _priced(spark):
+    """Vehicles of which no two have the same mileage."""
+    rnd = random.Random(3)
+    rows = [(rnd.choice("ab"), i * 7.3, rnd.randint(0, 9), 500 + rnd.randint(0, 900) + 9 * (3000 - i)) for i in range(3000)]
+    return spark.createDataFrame(rows, "brand string, mileage double, years int, price int")
+
+
+def test_price_trees_read_groups_of_rows(spark, monkeypatch):
+    """Ten years, two brands and 32 mileage levels make at most 640 groups of the 3,000 rows."""
+    seen = []
+
+    class Watched(GBTRegressor):
+        def fit(self, dataset, params=None):
+            seen.append(dataset.agg(F.count(F.lit(1)), F.sum(self.getWeightCol())).first())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(models, "GBTRegressor", Watched)
+    models.fit_price_model(_priced(spark), ["mileage", "years"], ["brand"], "price", max_iter=1)
+    [(groups, rows)] = seen
+    assert groups <= 640 and rows == 3000
+
+
+def test_grouped_price_trees_predict_like_trees_over_all_rows(spark):
+    df = _priced(spark)
+    model = models.fit_price_model(df, ["mileage", "years"], ["brand"], "price", max_iter=3)
+    plain = VectorAssembler(inputCols=["mileage", "years", "b"], outputCol="plain").transform(
+        models.predict_price(model, df, ["mileage", "years"]).withColumn("b", (F.col("brand") == "b").cast("double"))
+    ).withColumn("log_price", F.log1p("price"))
+    trees = GBTRegressor(featuresCol="plain", labelCol="log_price", predictionCol="want", maxIter=3, seed=42).fit(plain)
+    gap = trees.transform(plain).agg(F.max(F.abs(F.col("want") - F.col("prediction")))).first()[0]
+    assert gap < 1e-9
